@@ -8,6 +8,8 @@ a writer happened to produce.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +96,16 @@ class TableStore:
         df.write.mode(mode).parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def write_batch(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialise one run's rows for ``name`` under a unique batch folder and read them back.
+
+        The rows stay readable after later runs, and appending the read-back
+        frame to the table never re-evaluates the query that produced it.
+        """
+        path = f"{self.root}/_batches/{name}/{uuid.uuid4().hex}.parquet"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
+
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema (``TRUNCATE TABLE``)."""
         schema = self.schema(name)
