@@ -320,19 +320,12 @@ def prepare_staging(raw: DataFrame, categories: DataFrame) -> tuple[DataFrame, D
     return keyed, added, rejected
 
 
-def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_staging: bool = True) -> LoadResult:
-    """Run a full awards load into ``store`` from a raw export.
+def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False) -> LoadResult:
+    """Extend categories, then append new nominations, from cleaned staged rows.
 
-    Writes, in order: the quarantine of rejected rows, the typed staging
-    table, new categories (before any nomination, so a restart re-keys the
-    same rows), new nominations, and finally an empty staging table.
+    New categories are written before any nomination, so a load that stops
+    between the two writes re-keys the same rows when it is run again.
     """
-    accepted, rejected = ingest_awards(raw)
-    rejected = store.write_batch("awards_staging_rejected", rejected)
-    store.overwrite("awards_staging_typed", accepted)
-    staged = store.read("awards_staging_typed")
-    cleaned = clean_awards(staged)
-
     stored_categories = store.read_or_empty("award_categories")
     added = new_categories(cleaned, stored_categories)
     added_written = store.write_batch("award_categories", added)
@@ -348,10 +341,24 @@ def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_s
     numbered = number_nominations(new, stored_nominations)
     new_written = store.write_batch("nominations", numbered)
     store.append("nominations", new_written)
+    empty = store.spark.createDataFrame([], schemas.AWARDS_EXPORT)
+    return LoadResult(categories=added_written, nominations=new_written, rejected=empty)
+
+
+def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_staging: bool = True) -> LoadResult:
+    """Run a full awards load into ``store`` from a raw export.
+
+    Writes, in order: the quarantine of rejected rows, the typed staging
+    table, new categories, new nominations, and finally an empty staging table.
+    """
+    accepted, rejected = ingest_awards(raw)
+    rejected = store.write_batch("awards_staging_rejected", rejected)
+    store.overwrite("awards_staging_typed", accepted)
+    result = load_cleaned(store, clean_awards(store.read("awards_staging_typed")), compat)
     if clear_staging:
         store.truncate("awards_staging_typed")
-    return LoadResult(categories=added_written, nominations=new_written,
-                      rejected=rejected)
+    result.rejected = rejected
+    return result
 
 
 # ---------------------------------------------------------------------------
