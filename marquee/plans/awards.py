@@ -320,12 +320,16 @@ def prepare_staging(raw: DataFrame, categories: DataFrame) -> tuple[DataFrame, D
     return keyed, added, rejected
 
 
-def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False) -> LoadResult:
+def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False,
+                 reference: TableStore | None = None) -> LoadResult:
     """Extend categories, then append new nominations, from cleaned staged rows.
 
     New categories are written before any nomination, so a load that stops
     between the two writes re-keys the same rows when it is run again.
+    ``reference`` holds the read-only ``details``, ``credits`` and ``persons``
+    tables (by default ``store`` itself).
     """
+    reference = reference or store
     stored_categories = store.read_or_empty("award_categories")
     added = new_categories(cleaned, stored_categories)
     added_written = store.write_batch("award_categories", added)
@@ -333,7 +337,7 @@ def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False) ->
 
     categories = store.read("award_categories")
     keyed = checkpoint(with_category_keys(cleaned, categories))
-    details, credits, persons = store.read("details"), store.read("credits"), store.read("persons")
+    details, credits, persons = reference.read("details"), reference.read("credits"), reference.read("persons")
     stored_nominations = store.read_or_empty("nominations")
     new = (new_film_nominations(keyed, details, stored_nominations, compat)
            .unionByName(new_person_nominations(keyed, details, credits, persons, stored_nominations, compat))
@@ -345,7 +349,8 @@ def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False) ->
     return LoadResult(categories=added_written, nominations=new_written, rejected=empty)
 
 
-def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_staging: bool = True) -> LoadResult:
+def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_staging: bool = True,
+                reference: TableStore | None = None) -> LoadResult:
     """Run a full awards load into ``store`` from a raw export.
 
     Writes, in order: the quarantine of rejected rows, the typed staging
@@ -354,7 +359,7 @@ def load_awards(store: TableStore, raw: DataFrame, compat: bool = False, clear_s
     accepted, rejected = ingest_awards(raw)
     rejected = store.write_batch("awards_staging_rejected", rejected)
     store.overwrite("awards_staging_typed", accepted)
-    result = load_cleaned(store, clean_awards(store.read("awards_staging_typed")), compat)
+    result = load_cleaned(store, clean_awards(store.read("awards_staging_typed")), compat, reference)
     if clear_staging:
         store.truncate("awards_staging_typed")
     result.rejected = rejected
@@ -430,23 +435,29 @@ def person_nominations_compat_job(spark: SparkSession, source_dir: str) -> DataF
                                   src.read("nominations"), compat=True)
 
 
-def _warehouse_for_load(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+# Tables a load appends to; the catalogue tables it links through are only read.
+LOAD_TARGETS = ["award_categories", "nominations"]
+
+
+def warehouse_for_load(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    """A fresh warehouse holding copies of the delivered tables a load appends to."""
     src = TableStore(spark, source_dir)
     wh = TableStore(spark, new_run_dir(spark, label))
-    for name in ["award_categories", "nominations", "details", "credits", "persons"]:
+    for name in LOAD_TARGETS:
         wh.copy_from(src, name)
     return wh
 
 
 def awards_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeatable awards load; returns the nominations it appended."""
-    wh = _warehouse_for_load(spark, source_dir, "awards_load")
-    return load_awards(wh, _raw(spark, source_dir)).nominations
+    wh = warehouse_for_load(spark, source_dir, "awards_load")
+    return load_awards(wh, _raw(spark, source_dir), reference=TableStore(spark, source_dir)).nominations
 
 
 def awards_load_compat_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _warehouse_for_load(spark, source_dir, "awards_load_compat")
-    return load_awards(wh, _raw(spark, source_dir), compat=True).nominations
+    wh = warehouse_for_load(spark, source_dir, "awards_load_compat")
+    return load_awards(wh, _raw(spark, source_dir), compat=True,
+                       reference=TableStore(spark, source_dir)).nominations
 
 
 def awards_unmatched_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,13 +54,13 @@ def monthly_periods(revenue: DataFrame) -> DataFrame:
 def monthly_from_periods(periods: DataFrame) -> DataFrame:
     """Monthly revenue from per-month counters (see :func:`monthly_gross`)."""
     w = Window.partitionBy(*SERIES).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
-    prev = F.lag("cur").over(w)
-    cur, total = F.col("cur"), F.col("total")
+    with_prev = periods.withColumn("_prev", F.lag("cur").over(w))
+    cur, total, prev = F.col("cur"), F.col("total"), F.col("_prev")
     gross = (F.when(prev.isNull(), cur)
              .when(cur > prev, cur - prev)
              .when(cur < prev, total)
              .otherwise(F.lit(0)))
-    return periods.select(*SERIES, *PERIOD, gross.cast("long").alias("monthly_gross"))
+    return with_prev.select(*SERIES, *PERIOD, gross.cast("long").alias("monthly_gross"))
 
 
 def monthly_gross(revenue: DataFrame) -> DataFrame:
@@ -92,12 +92,13 @@ def monthly_gross_compat(revenue: DataFrame) -> DataFrame:
                     F.max("gross_up_to_date").alias("cur"),
                     F.sum("gross_profit").alias("total")))
     w = Window.partitionBy(*SERIES).orderBy(F.col("month").asc_nulls_first())
-    prev = F.when(F.lag("month").over(w) == F.col("month") - 1, F.lag("cur").over(w))
-    cur, total = F.col("cur"), F.col("total")
+    with_prev = grouped.withColumn(
+        "_prev", F.when(F.lag("month").over(w) == F.col("month") - 1, F.lag("cur").over(w)))
+    cur, total, prev = F.col("cur"), F.col("total"), F.col("_prev")
     gross = (F.when(prev.isNull(), cur)
              .when(cur > prev, cur - prev)
              .when(cur < prev, total))
-    return grouped.select(*SERIES, "year", "month", gross.cast("long").alias("monthly_gross"))
+    return with_prev.select(*SERIES, "year", "month", gross.cast("long").alias("monthly_gross"))
 
 
 def _as_of_year(as_of: dt.date | Column | None) -> Column:

@@ -59,7 +59,9 @@ class TableStore:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Scan a table with its declared schema (filters and projections push down)."""
         schema = schema or self.schema(name)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        df = self.spark.read.schema(schema).parquet(self.path(name))
+        # Partition columns come back last; keep the declared order.
+        return df.select(*[f.name for f in schema.fields])
 
     def read_or_empty(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Scan a table, or an empty frame of its schema when it was never written."""

@@ -19,7 +19,7 @@ from marquee import schemas
 from marquee.functions.text import fold
 from marquee.operators.keys import max_id
 from marquee.operators.materialize import checkpoint
-from marquee.plans.awards import TRIPLE, clean_awards, ingest_awards, load_cleaned
+from marquee.plans.awards import LOAD_TARGETS, TRIPLE, clean_awards, ingest_awards, load_cleaned
 from marquee.session import new_run_dir
 from marquee.sources.tables import TableStore, conform_to_schema
 from marquee.streaming.monthly import single_file_glob
@@ -32,9 +32,10 @@ def _triple_keys(cleaned: DataFrame) -> DataFrame:
 class AwardsLoadSink:
     """foreachBatch target: store the batch, then load the rows it can affect."""
 
-    def __init__(self, store: TableStore, compat: bool = False):
+    def __init__(self, store: TableStore, compat: bool = False, reference: TableStore | None = None):
         self.store = store
         self.compat = compat
+        self.reference = reference
         self.received_path = f"{store.root}/awards_received"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,12 +50,12 @@ class AwardsLoadSink:
         keys = [f"_t{i}" for i in range(len(TRIPLE))]
         scoped = (cleaned.select("*", *[fold(c).alias(k) for c, k in zip(TRIPLE, keys)])
                   .join(touched, keys, "left_semi").drop(*keys))
-        load_cleaned(self.store, checkpoint(scoped), self.compat)
+        load_cleaned(self.store, checkpoint(scoped), self.compat, self.reference)
 
 
 def start_awards_stream(store: TableStore, source: str, checkpoint_dir: str, fmt: str = "parquet",
                         files_per_trigger: int | None = None, available_now: bool = True,
-                        compat: bool = False):
+                        compat: bool = False, reference: TableStore | None = None):
     """Start the streaming load of export files at ``source`` into ``store``; returns the query."""
     reader = store.spark.readStream.schema(schemas.AWARDS_EXPORT)
     if files_per_trigger:
@@ -62,7 +63,7 @@ def start_awards_stream(store: TableStore, source: str, checkpoint_dir: str, fmt
     if fmt == "csv":
         reader = reader.options(header="true", escape='"', multiLine="true")
     stream = reader.format(fmt).load(source)
-    writer = (stream.writeStream.foreachBatch(AwardsLoadSink(store, compat))
+    writer = (stream.writeStream.foreachBatch(AwardsLoadSink(store, compat, reference))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,9 +80,10 @@ def awards_load_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TableStore(spark, source_dir)
     run = new_run_dir(spark, "awards_load_stream")
     wh = TableStore(spark, f"{run}/tables")
-    for name in ["award_categories", "nominations", "details", "credits", "persons"]:
+    for name in LOAD_TARGETS:
         wh.copy_from(src, name)
     start = max_id(wh.read("nominations"))
-    query = start_awards_stream(wh, single_file_glob(source_dir, "awards_staging"), f"{run}/checkpoint")
+    query = start_awards_stream(wh, single_file_glob(source_dir, "awards_staging"), f"{run}/checkpoint",
+                                reference=src)
     query.awaitTermination()
     return appended_since(wh, start)
