@@ -107,3 +107,25 @@ def orphan_references(child: DataFrame, child_col: str, parent: DataFrame, paren
               .groupBy(F.col(child_col).alias("_v")).agg(F.count(F.lit(1)).alias("rows")))
     parents = parent.select(F.col(parent_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     return counts.join(parents, "_v", "left_anti").select(as_text("_v").alias("value"), "rows")
+
+
+def conform_types(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Cast every declared column with ``try_cast``: (typed rows, rejected rows with a reason).
+
+    A value that is present but does not convert (a date such as
+    '1950-01-00', a number with too many decimals for its scale) rejects
+    the row instead of failing the job; missing columns become NULL.
+    """
+    casts, bad = [], []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cast = F.col(field.name).try_cast(field.dataType)
+            casts.append(cast.alias(field.name))
+            bad.append(F.when(F.col(field.name).isNotNull() & cast.isNull(), F.lit(f"bad_type:{field.name}")))
+        else:
+            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
+    reason = F.coalesce(*bad) if bad else F.lit(None).cast("string")
+    checked = df.withColumn("_reason", reason)
+    typed = checked.where(F.col("_reason").isNull()).select(*casts)
+    rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    return typed, rejected

@@ -144,11 +144,20 @@ def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime) -> tup
     return accepted.select(*REVENUE_OUTPUT), rejected.drop("_film_ok")
 
 
-def load_batch(store: TableStore, table: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+class RejectedRecordsError(ValueError):
+    """Raised by a strict load when the batch holds rejected records."""
+
+
+def load_batch(store: TableStore, table: str, accepted: DataFrame, rejected: DataFrame,
+               strict: bool = False) -> DataFrame:
     """Quarantine rejected records and append accepted ones; returns what was appended.
 
-    Numbering already ran (and would have raised on overflow) before any write.
+    Numbering already ran (and would have raised on overflow) before any
+    write. With ``strict`` a batch holding any rejected record fails before
+    anything is written, as a constraint violation aborts a whole insert.
     """
+    if strict and not rejected.isEmpty():
+        raise RejectedRecordsError(f"{table}: batch holds rejected records")
     store.write_batch(f"{table}_rejected", rejected)
     written = store.write_batch(table, accepted)
     store.append(table, written)
@@ -165,22 +174,18 @@ def merge_revenue_corrections(stored: DataFrame, corrections: DataFrame, now: dt
     Corrected rows take the new values, get their weekday recomputed from the
     (possibly corrected) date, and move ``updated_at`` only when some value
     actually changed. Rows without a correction are unchanged. ``corrections``
-    holds at most one row per id.
+    holds at most one row per id, so the join never fans out.
     """
     value_cols = [c for c in corrections.columns if c != "id"]
+    compared = value_cols + ["day_of_week"]
     fixes = corrections.select("id", *[F.col(c).alias(f"_new_{c}") for c in value_cols],
                                F.lit(True).alias("_hit"))
     joined = stored.join(fixes, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    updated = joined.withColumns({f"_old_{c}": F.col(c) for c in value_cols + ["day_of_week"]})
+    updated = joined.withColumns({f"_old_{c}": F.col(c) for c in compared})
     updated = updated.withColumns({c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in value_cols})
-    updated = updated.withColumn("day_of_week", F.when(hit, weekday_name("date"))
-                                 .otherwise(F.col("day_of_week")))
-    changed_cols = value_cols + ["day_of_week"]
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in changed_cols])
-    updated = updated.withColumn("updated_at", F.when(hit & changed, F.lit(now).cast("timestamp_ntz"))
-                                 .otherwise(F.col("updated_at")))
-    return updated.select(*stored.columns)
+    updated = updated.withColumn("day_of_week", F.when(hit, weekday_name("date")).otherwise(F.col("day_of_week")))
+    return derive.stamp_update(updated, compared, now).select(*stored.columns)
 
 
 def country_spelling_corrections(revenue: DataFrame) -> DataFrame:

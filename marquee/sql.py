@@ -51,3 +51,26 @@ def register_views(spark: SparkSession, store: TableStore, as_of: dt.date | None
                        store.read("credits"), store.read("persons")).createOrReplaceTempView("film_cards")
     catalog.register_search_functions(spark)
     awards.register_award_functions(spark)
+    register_original_names(spark)
+
+
+# Names under which the original application exposed its views and procedures.
+ORIGINAL_VIEW_NAMES = {
+    "monthly_gross_by_film_and_country": "monthly_gross_compat",
+    "film_general_info": "film_cards",
+}
+ORIGINAL_FUNCTION_NAMES = {
+    "search_by_film_name": "search_by_title",
+    "search_in_film_general_info": "search_all_fields",
+}
+
+
+def register_original_names(spark: SparkSession) -> None:
+    """Aliases so that SQL written against the original view and procedure names keeps working."""
+    for alias, view in ORIGINAL_VIEW_NAMES.items():
+        spark.table(view).createOrReplaceTempView(alias)
+    schema = ("film_id STRING, name STRING, original_name STRING, year INT, country STRING, "
+              "genres STRING, directors STRING, runtime STRING")
+    for alias, fn in ORIGINAL_FUNCTION_NAMES.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {alias}(text STRING) RETURNS TABLE ({schema}) "
+                  f"RETURN SELECT * FROM {fn}(text)")

@@ -1,7 +1,11 @@
 import datetime as dt
+import decimal
 import os
 
+from pyspark.sql import types as T
+
 from marquee import schemas
+from marquee.operators.integrity import conform_types
 from marquee.plans import awards as aw
 from marquee.sources.awards_export import read_awards_export
 from marquee.sources.tables import TableStore
@@ -49,3 +53,22 @@ def test_store_round_trip_keeps_declared_types(spark, sf001, tmp_dir):
     assert dst.read("revenue").schema == schemas.REVENUE
     assert dst.read("revenue").count() == src.read("revenue").count()
     assert os.path.isdir(os.path.join(tmp_dir, "revenue.parquet", "year=2020"))
+
+
+def test_original_names_resolve(spark, sf01):
+    register_views(spark, TableStore(spark, sf01), as_of=dt.date(2024, 6, 30))
+    a = spark.sql("SELECT count(*) FROM search_in_film_general_info('k')").first()[0]
+    b = spark.sql("SELECT count(*) FROM search_all_fields('k')").first()[0]
+    assert a == b
+    assert spark.sql("SELECT count(*) FROM film_general_info").first()[0] > 0
+    assert spark.sql("SELECT count(*) FROM monthly_gross_by_film_and_country").first()[0] > 0
+
+
+def test_conform_types_rejects_unconvertible_values(spark):
+    schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("g", T.LongType()),
+                           T.StructField("r", T.DecimalType(3, 1))])
+    raw = spark.createDataFrame([("1950-01-00", "5", "7.3"), ("2021-06-03", "-1", "7.3"),
+                                 ("2021-06-03", "x", None)], "d string, g string, r string")
+    typed, rejected = conform_types(raw, schema)
+    assert [tuple(r) for r in typed.collect()] == [(dt.date(2021, 6, 3), -1, decimal.Decimal("7.3"))]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_type:d", "bad_type:g"]
