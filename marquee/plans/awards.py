@@ -324,25 +324,26 @@ def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False,
                  reference: TableStore | None = None) -> LoadResult:
     """Extend categories, then append new nominations, from cleaned staged rows.
 
-    New categories are written before any nomination, so a load that stops
-    between the two writes re-keys the same rows when it is run again.
+    Keys for new categories and nominations are all generated before the
+    first write, so an overflow fails the load without writing. New categories
+    are written before any nomination, so a load that stops between the two
+    writes re-keys the same rows when it is run again.
     ``reference`` holds the read-only ``details``, ``credits`` and ``persons``
     tables (by default ``store`` itself).
     """
     reference = reference or store
     stored_categories = store.read_or_empty("award_categories")
     added = new_categories(cleaned, stored_categories)
-    added_written = store.write_batch("award_categories", added)
-    store.append("award_categories", added_written)
-
-    categories = store.read("award_categories")
-    keyed = checkpoint(with_category_keys(cleaned, categories))
+    keyed = checkpoint(with_category_keys(cleaned, stored_categories.unionByName(added)))
     details, credits, persons = reference.read("details"), reference.read("credits"), reference.read("persons")
     stored_nominations = store.read_or_empty("nominations")
     new = (new_film_nominations(keyed, details, stored_nominations, compat)
            .unionByName(new_person_nominations(keyed, details, credits, persons, stored_nominations, compat))
            .distinct())
+    # Both numberings ran (and would have raised on overflow) before the first write.
     numbered = number_nominations(new, stored_nominations)
+    added_written = store.write_batch("award_categories", added)
+    store.append("award_categories", added_written)
     new_written = store.write_batch("nominations", numbered)
     store.append("nominations", new_written)
     empty = store.spark.createDataFrame([], schemas.AWARDS_EXPORT)

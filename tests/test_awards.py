@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.operators.keys import KeyOverflowError
+from marquee.operators.materialize import checkpoint
 from marquee.plans import awards as aw
 from marquee.plans import awards_sql as sql
 from marquee.sources.tables import TableStore, conform_to_schema
@@ -79,7 +81,6 @@ def test_load_golden_and_laws(spark, store):
     assert again.categories.count() == 0 and again.nominations.count() == 0
     # Deleting film 1's nominations and reloading restores the same natural keys.
     kept = store.read("nominations").where(F.col("film_id") != "ff00000001")
-    from marquee.operators.materialize import checkpoint
     store.overwrite("nominations", checkpoint(kept))
     restored = aw.load_awards(store, raw_export(spark))
     assert nkeys(restored.nominations) == nkeys(res.nominations)[:2]
@@ -143,3 +144,16 @@ def test_preview(spark, sf01):
     total = TableStore(spark, sf01).read("nominations")
     assert len(rows) == min(100, total.count())
     assert len({r["id"] for r in rows}) == len(rows)
+
+
+def test_overflow_fails_before_any_append(spark, store):
+    # A stored nomination already holds the last 8-digit id.
+    full = conform_to_schema(spark.createDataFrame(
+        [(99_999_999, "ec99999999", "ff00000009", 2000, "ee00000099", "Winner")],
+        "id long, nomination_id string, film_id string, year int, award_id string, award_result string"),
+        schemas.NOMINATIONS)
+    store.overwrite("nominations", full)
+    with pytest.raises(KeyOverflowError):
+        aw.load_awards(store, raw_export(spark))
+    assert not store.exists("award_categories")
+    assert store.read("nominations").count() == 1
