@@ -72,6 +72,37 @@ def enum_violations(df: DataFrame, table: str, key_col: str, domains: dict[str,
     return _exploded(df, table, key_col, items, ["column_name", "value", "conformed"])
 
 
+def row_rule_counts(df: DataFrame, null_checks: Sequence[Column], text_limits: dict[str, int],
+                    ranges: dict[str, tuple[int | None, int | None]],
+                    domains: dict[str, list[str]]) -> DataFrame:
+    """One row with the number of not-null, range and rejected-enum violations of a table.
+
+    ``null_checks`` are the conditions of a required value being missing.
+
+    The same rules as :func:`not_null_violations`, :func:`range_violations`
+    and :func:`enum_violations`, counted in one scan and one global aggregate
+    (partial counts per task, so nothing is exploded or shuffled).
+    """
+    def total(conds: list[Column]) -> Column:
+        terms = [F.coalesce(c, F.lit(False)).cast("long") for c in conds]
+        return F.coalesce(F.sum(sum(terms[1:], terms[0])), F.lit(0)) if terms else F.lit(0).cast("long")
+
+    nulls = list(null_checks)
+    bad_ranges = [F.length(c) > n for c, n in text_limits.items() if c in df.columns]
+    for c, (lo, hi) in ranges.items():
+        if c in df.columns:
+            bad = F.lit(False)
+            if lo is not None:
+                bad = bad | (F.col(c) < lo)
+            if hi is not None:
+                bad = bad | (F.col(c) > hi)
+            bad_ranges.append(bad)
+    rejected = [F.col(c).isNotNull() & ~F.lower(F.col(c)).isin(*[v.lower() for v in values])
+                for c, values in domains.items()]
+    return df.agg(total(nulls).alias("not_null"), total(bad_ranges).alias("range"),
+                  total(rejected).alias("enum"))
+
+
 def _empty(df: DataFrame, fields: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ["table_name", "row_key", *fields]])
     return df.sparkSession.createDataFrame([], schema)

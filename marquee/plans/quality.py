@@ -85,23 +85,37 @@ def type_range_violations(store: TableStore) -> DataFrame:
 
 
 def integrity_report(store: TableStore) -> DataFrame:
-    """Violation counts per table and rule (only rules with at least one violation)."""
-    parts = [
-        not_null_violations(store).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("rule", F.lit("not_null")),
+    """Violation counts per table and rule (only rules with at least one violation).
+
+    Row-level rules (not-null, range, enum) are counted in one pass per table;
+    key rules aggregate their key values first.
+    """
+    domains: dict[str, dict[str, list[str]]] = {}
+    for t, c, values in schemas.ENUMS:
+        domains.setdefault(t, {})[c] = values
+    row_counts = []
+    for t in CHECKED_TABLES:
+        df = store.read(t)
+        # films.name is required after the fallback to the original title.
+        nulls = [(F.coalesce("name", "original_name") if (t, c) == ("films", "name") else F.col(c)).isNull()
+                 for c in schemas.REQUIRED[t]]
+        counted = integrity.row_rule_counts(df, nulls, schemas.TEXT_LIMITS.get(t, {}),
+                                            schemas.NUMERIC_RANGES.get(t, {}), domains.get(t, {}))
+        row_counts.append(counted.select(
+            F.lit(t).alias("table_name"),
+            F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations"))
+                                for r in ["not_null", "range", "enum"]])).alias("_v"))
+            .select("table_name", "_v.rule", "_v.violations"))
+    keyed = [
         primary_key_violations(store).groupBy("table_name").agg(F.sum("rows").alias("violations"))
         .withColumn("rule", F.lit("primary_key")),
         unique_key_violations(store).groupBy("table_name").agg(F.sum("rows").alias("violations"))
         .withColumn("rule", F.lit("unique")),
         foreign_key_violations(store).groupBy(F.col("child_table").alias("table_name"))
         .agg(F.sum("rows").alias("violations")).withColumn("rule", F.lit("foreign_key")),
-        enum_conformance(store).where(F.col("conformed").isNull()).groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("violations")).withColumn("rule", F.lit("enum")),
-        type_range_violations(store).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("rule", F.lit("range")),
     ]
     return (_union([p.select("table_name", "rule", F.col("violations").cast("long").alias("violations"))
-                    for p in parts])
+                    for p in row_counts + keyed])
             .where(F.col("violations") > 0))
 
 

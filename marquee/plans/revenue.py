@@ -203,14 +203,18 @@ def revenue_duplicate_reports(revenue: DataFrame) -> DataFrame:
     """Reports resent under a new id, linked to the smallest id of their copies.
 
     Copies agree on every column except id and the audit times (NULL equals
-    NULL, as in grouping). The smallest id per content group comes from a
-    partial/final aggregate; joining back on a 64-bit content hash plus a
-    null-safe comparison of every column keeps the join keys narrow.
+    NULL, as in grouping). One partial/final aggregate per content group gives
+    the smallest id and the number of copies; only groups with copies are
+    joined back (on a 64-bit content hash plus a null-safe comparison of every
+    column), and that side is small enough for adaptive execution to broadcast
+    it, so the reports are not shuffled a second time.
     """
     h = F.xxhash64(*[F.col(c) for c in REPORT_CONTENT])
     keyed = revenue.select("id", *REPORT_CONTENT, h.alias("_h"))
-    firsts = keyed.groupBy("_h", *REPORT_CONTENT).agg(F.min("id").alias("first_id"))
-    a, b = keyed.alias("a"), firsts.alias("b")
+    copied = (keyed.groupBy("_h", *REPORT_CONTENT)
+              .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    a, b = keyed.alias("a"), copied.alias("b")
     cond = [F.col("a._h") == F.col("b._h")] + [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in REPORT_CONTENT]
     return (a.join(b, cond, "inner")
             .where(F.col("a.id") > F.col("b.first_id"))
