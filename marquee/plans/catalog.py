@@ -118,18 +118,28 @@ def catalogue_gaps(films: DataFrame, film_genres: DataFrame, genres: DataFrame,
 
 
 def person_duplicate_candidates(persons: DataFrame) -> DataFrame:
-    """Pairs of person records with the same folded local name and birthday.
-
-    The pairs are the result itself (three matching records give three
-    pairs); the self-join is an equi-join on the folded key.
+    """Person records that repeat a folded local name and birthday, each linked to its group's first record.
+
+    A group of records with the same trimmed, lower-cased ``name_local`` and
+    the same non-NULL ``birthday`` is reported as one row per later record
+    (``id_b``) naming the group's smallest id (``id_a``) and both person ids.
+    Every duplicate appears once, so the output grows linearly with the
+    records, not with the square of a group: all pairs of a group follow from
+    the shared ``id_a``.
+
+    The group heads come from a partial (map-side combined) aggregate kept to
+    groups with more than one record, so the join back reads only repeated
+    keys; a hot key on the record side is split by adaptive skew-join handling.
     """
     keyed = (persons.where(F.col("name_local").isNotNull() & F.col("birthday").isNotNull())
              .select("id", "person_id", trim_fold("name_local").alias("_n"), "birthday"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    return (a.join(b, (F.col("a._n") == F.col("b._n")) & (F.col("a.birthday") == F.col("b.birthday"))
-                   & (F.col("a.id") < F.col("b.id")))
-            .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
-                    F.col("a.person_id").alias("person_id_a"), F.col("b.person_id").alias("person_id_b")))
+    heads = (keyed.groupBy("_n", "birthday")
+             .agg(F.min(F.struct("id", "person_id")).alias("_head"), F.count(F.lit(1)).alias("_records"))
+             .where(F.col("_records") > 1)
+             .select("_n", "birthday", F.col("_head.id").alias("id_a"), F.col("_head.person_id").alias("person_id_a")))
+    return (keyed.join(heads, ["_n", "birthday"])
+            .where(F.col("id") > F.col("id_a"))
+            .select("id_a", F.col("id").alias("id_b"), "person_id_a", F.col("person_id").alias("person_id_b")))
 
 
 def director_gross(revenue: DataFrame, credits: DataFrame, persons: DataFrame,

@@ -50,9 +50,17 @@ WHERE i.film_id NOT IN (SELECT film_id FROM d) OR i.film_id NOT IN (SELECT film_
 """
 
 PERSON_DUPLICATE_CANDIDATES = """
-SELECT a.id AS id_a, b.id AS id_b, a.person_id AS person_id_a, b.person_id AS person_id_b
-FROM persons a JOIN persons b
-  ON lower(trim(a.name_local)) = lower(trim(b.name_local)) AND a.birthday = b.birthday AND a.id < b.id
+WITH k AS (
+  SELECT id, person_id, lower(trim(name_local)) AS n, birthday FROM persons
+  WHERE name_local IS NOT NULL AND birthday IS NOT NULL),
+head AS (
+  SELECT n, birthday, min(id) AS id_a FROM k GROUP BY n, birthday HAVING count(*) > 1),
+head_person AS (
+  SELECT h.n, h.birthday, h.id_a, min(k.person_id) AS person_id_a
+  FROM head h JOIN k ON k.n = h.n AND k.birthday = h.birthday AND k.id = h.id_a
+  GROUP BY h.n, h.birthday, h.id_a)
+SELECT h.id_a, k.id AS id_b, h.person_id_a, k.person_id AS person_id_b
+FROM head_person h JOIN k ON k.n = h.n AND k.birthday = h.birthday AND k.id > h.id_a
 """
 
 _FILM_GROSS = """

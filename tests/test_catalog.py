@@ -69,6 +69,21 @@ def test_search_callable_from_sql(spark, golden):
     assert [r[0] for r in rows] == ["ff00000001"]
 
 
+def test_duplicate_persons_link_to_group_head(spark):
+    import datetime as dt
+
+    day, other = dt.date(1970, 1, 2), dt.date(1971, 3, 4)
+    # Invented people: one name entered three times (case and spaces vary),
+    # plus records that must not pair (NULL birthday, NULL name, other birthday).
+    persons = conform_to_schema(spark.createDataFrame(
+        [(7, "pp00000007", "Анна Ли", day), (3, "pp00000003", " анна ли", day), (9, "pp00000009", "АННА ЛИ ", day),
+         (4, "pp00000004", "Анна Ли", None), (5, "pp00000005", None, day), (6, "pp00000006", "Анна Ли", other),
+         (8, "pp00000008", "Bo Ek", other)],
+        "id long, person_id string, name_local string, birthday date"), schemas.PERSONS)
+    got = sorted(tuple(r) for r in cat.person_duplicate_candidates(persons).collect())
+    assert got == [(3, 7, "pp00000003", "pp00000007"), (3, 9, "pp00000003", "pp00000009")]
+
+
 CASES = [
     ("film_cards", cat.film_cards_job, sql.FILM_CARDS),
     ("search_by_title", cat.search_by_title_job, sql.SEARCH_BY_TITLE),
