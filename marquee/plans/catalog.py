@@ -39,8 +39,13 @@ def is_director(role: Column | str = "role_in_team", director_role: str = DIRECT
 
 
 def genre_lists(film_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Sorted distinct genre names per film, and their number."""
-    named = F.broadcast(genres.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name"))
+    """Sorted distinct genre names per film, and their number.
+
+    The genre dimension carries no broadcast hint: Spark broadcasts it when its
+    estimated (and, under adaptive execution, measured) size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
+    """
+    named = genres.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name")
     return (film_genres.select("film_id", "genre_id").join(named, "genre_id")
             .groupBy("film_id")
             .agg(sorted_list(F.col("name")).alias("genres"),
@@ -170,7 +175,7 @@ def collection_gross(collections: DataFrame, film_collections: DataFrame, revenu
 
 def genre_seasonal_gross(monthly: DataFrame, film_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Seasonal revenue per genre name and year, over the films of that genre."""
-    named = F.broadcast(genres.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name"))
+    named = genres.where(F.col("name").isNotNull()).select(F.col("id").alias("genre_id"), "name")
     film_genre = film_genres.join(named, "genre_id").select("film_id", F.col("name").alias("genre")).distinct()
     rows = monthly.select("film_id", "year", season("month").alias("season"), "monthly_gross")
     return (rows.join(film_genre, "film_id")

@@ -183,7 +183,13 @@ def revenue_calendar_mismatch(revenue: DataFrame) -> DataFrame:
 
 
 def gross_counter_drops(revenue: DataFrame) -> DataFrame:
-    """Days on which a series' cumulative gross falls below its earlier peak."""
+    """Days on which a series' cumulative gross falls below its earlier peak.
+
+    Reports are first reduced to one row per film, country and date (partial
+    aggregate, so a heavily reported film is combined map-side); the running
+    peak then windows over those daily rows, at most one per calendar day of a
+    series, however many reports the series has.
+    """
     days = (revenue.where(F.col("date").isNotNull())
             .groupBy(*SERIES, "date").agg(F.max("gross_up_to_date").alias("day_total")))
     w = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

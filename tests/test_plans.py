@@ -58,6 +58,16 @@ def test_revenue_windows_are_clustered_and_scans_pruned(spark, store):
         assert unused not in read_schema
 
 
-def test_genres_are_broadcast(spark, store):
-    plan = plan_of(cat.genre_lists(store.read("film_genres"), store.read("genres")))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_genres_broadcast_only_under_the_size_threshold(spark, store):
+    def plan():
+        df = cat.genre_lists(store.read("film_genres"), store.read("genres"))
+        df.write.format("noop").mode("overwrite").save()
+        return plan_of(df)
+
+    assert "BroadcastHashJoin" in plan()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
