@@ -2,9 +2,9 @@
 
 Each bridge (genre links, director credits) is aggregated to one row per film
 *before* it is joined to the films, so the card joins are 1:1 left joins with
-no fan-out. ``genres`` is a small fixed dimension and is broadcast; the other
-joins are left to the optimizer and adaptive execution (broadcast when the
-runtime size allows it, otherwise a shuffled join on ``film_id`` / ``person_id``).
+no fan-out. Join strategies are left to the optimizer and adaptive execution
+(broadcast when the runtime size allows it, otherwise a shuffled join on
+``film_id`` / ``person_id``).
 """
 
 from __future__ import annotations
