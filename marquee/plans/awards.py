@@ -165,20 +165,28 @@ def film_candidates(keyed: DataFrame, details: DataFrame) -> DataFrame:
 def _title_person_pairs(keyed: DataFrame, details: DataFrame, credits: DataFrame, persons: DataFrame,
                         match_year: bool) -> DataFrame:
     """Non-primary title rows expanded to the people credited on the film, kept when a
-    staged row lists that person in the same category (and year) with the same result."""
+    staged row lists that person in the same category (and year) with the same result.
+
+    Credited people are first semi-joined to the person references that some
+    staged row lists, so a film expands only to its listed people, not to its
+    whole cast and crew; the final check is a semi-join on the full
+    (category, person, result[, year]) key.
+    """
     titles = (keyed.where(~F.col("isPrimary") & F.col("category_key").isNotNull()
                           & F.col("year").isNotNull() & F.col("isWinner").isNotNull())
               .join(_title_refs(details), "const")
               .select("const", "film_id", "year", "category_key", "isWinner").distinct())
-    people = (credits.select("film_id", "person_id").distinct()
-              .join(persons.where(F.col("imdb_reference").isNotNull())
-                    .select("person_id", F.col("imdb_reference").alias("person_ref")).distinct(), "person_id"))
-    expanded = titles.join(people, "film_id")
     listed_cols = ["category_key", "person_ref", "isWinner"] + (["year"] if match_year else [])
     listed = (keyed.where(F.col("category_key").isNotNull() & F.col("isWinner").isNotNull()
                           & F.col("const").isNotNull())
               .select("category_key", F.col("const").alias("person_ref"), "isWinner", "year")
               .select(*listed_cols).distinct())
+    listed_refs = listed.select("person_ref").distinct()
+    people = (credits.select("film_id", "person_id").distinct()
+              .join(persons.where(F.col("imdb_reference").isNotNull())
+                    .select("person_id", F.col("imdb_reference").alias("person_ref"))
+                    .join(listed_refs, "person_ref", "left_semi").distinct(), "person_id"))
+    expanded = titles.join(people, "film_id")
     return expanded.join(listed, listed_cols, "left_semi")
 
 
