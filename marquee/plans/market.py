@@ -1,8 +1,9 @@
-"""Market views over the box-office reports: where a film earns, and who holds the market.
+"""Market views over the box-office reports: where a film earns, who holds the
+market, and whether an award moves a film's revenue.
 
-All three start from small per-(film, country) or per-(country, year)
-aggregates, so their windows run over aggregated rows only and are clustered
-by film or year, never over the raw reports.
+All of them start from small per-(film, country) or per-(country, year)
+aggregates, so their windows and joins run over aggregated rows only and are
+clustered by film or year, never over the raw reports.
 """
 
 from __future__ import annotations
@@ -44,6 +45,45 @@ def weekend_report_share(revenue: DataFrame, weekend_comment: str = WEEKEND_COMM
             .withColumn("weekend_share", F.col("weekend_reports") / F.col("reports")))
 
 
+def award_gross_lift(nominations: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Per award-winning film with dated reports: gross earned before and from its first win year.
+
+    A win is a nomination with result 'Winner'; ``first_win_year`` is the
+    film's earliest win year and ``wins`` its distinct (award, year, person)
+    wins. Per country, ``gross_before_win`` is the largest cumulative gross
+    reported on a date before 1 January of that year (0 when there is none),
+    and the lifetime gross is the largest overall; the film's figures are their
+    sums over countries, with ``gross_from_win`` = lifetime - before. Reports
+    without a date are left out.
+
+    Reports are reduced to one row per film, country and calendar year by a
+    partial aggregate before they meet the wins, so the join reads aggregated
+    rows only.
+    """
+    nom = F.struct("award_id", "year", "person_id")
+    wins = (nominations.where(F.col("award_result") == "Winner").groupBy("film_id")
+            .agg(F.min("year").alias("first_win_year"), F.count_distinct(nom).alias("wins")))
+    yearly = (revenue.where(F.col("date").isNotNull())
+              .groupBy(*SERIES, F.year("date").alias("_y"))
+              .agg(F.max("gross_up_to_date").alias("_g"), F.count(F.lit(1)).alias("_n")))
+    before = F.col("_y") < F.col("first_win_year")
+    per_country = (yearly.join(wins, "film_id")
+                   .groupBy(*SERIES, "first_win_year", "wins")
+                   .agg(F.coalesce(F.max(F.when(before, F.col("_g"))), F.lit(0)).alias("_before"),
+                        F.max("_g").alias("_life"),
+                        F.coalesce(F.sum(F.when(before, F.col("_n"))), F.lit(0)).alias("_nb"),
+                        F.sum("_n").alias("_nall")))
+    return (per_country.groupBy("film_id", "first_win_year", "wins")
+            .agg(F.sum("_before").cast("long").alias("gross_before_win"),
+                 F.sum("_life").cast("long").alias("lifetime_gross"),
+                 F.sum("_nb").cast("long").alias("reports_before_win"),
+                 F.sum("_nall").cast("long").alias("reports"))
+            .select("film_id", "first_win_year", "wins", "gross_before_win",
+                    (F.col("lifetime_gross") - F.col("gross_before_win")).alias("gross_from_win"),
+                    "lifetime_gross", "reports_before_win",
+                    (F.col("reports") - F.col("reports_before_win")).alias("reports_from_win")))
+
+
 def film_top_markets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return film_top_markets(TableStore(spark, source_dir).read("revenue"))
 
@@ -54,3 +94,8 @@ def country_market_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekend_report_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekend_report_share(TableStore(spark, source_dir).read("revenue"))
+
+
+def award_gross_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = TableStore(spark, source_dir)
+    return award_gross_lift(s.read("nominations"), s.read("revenue"))

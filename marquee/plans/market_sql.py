@@ -25,3 +25,26 @@ SELECT film_id, country, count(*) AS reports,
        count(*) FILTER (WHERE date_comment = 'WEEKEND DATA') / count(*) AS weekend_share
 FROM revenue GROUP BY film_id, country
 """
+
+AWARD_GROSS_LIFT = """
+WITH wins AS (
+  SELECT film_id, min(year) AS first_win_year,
+         count(DISTINCT award_id || '|' || CAST(year AS VARCHAR) || '|' || coalesce(person_id, '<none>')) AS wins
+  FROM nominations WHERE award_result = 'Winner' GROUP BY film_id),
+per_country AS (
+  SELECT r.film_id, r.country, w.first_win_year, w.wins,
+         coalesce(max(r.gross_up_to_date) FILTER (WHERE year(r.date) < w.first_win_year), 0) AS before_win,
+         max(r.gross_up_to_date) AS life,
+         count(*) FILTER (WHERE year(r.date) < w.first_win_year) AS n_before,
+         count(*) AS n_all
+  FROM revenue r JOIN wins w ON r.film_id = w.film_id
+  WHERE r.date IS NOT NULL
+  GROUP BY r.film_id, r.country, w.first_win_year, w.wins)
+SELECT film_id, first_win_year, wins,
+       CAST(sum(before_win) AS BIGINT) AS gross_before_win,
+       CAST(sum(life) - sum(before_win) AS BIGINT) AS gross_from_win,
+       CAST(sum(life) AS BIGINT) AS lifetime_gross,
+       CAST(sum(n_before) AS BIGINT) AS reports_before_win,
+       CAST(sum(n_all) - sum(n_before) AS BIGINT) AS reports_from_win
+FROM per_country GROUP BY film_id, first_win_year, wins
+"""

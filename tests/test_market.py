@@ -25,9 +25,30 @@ def test_shares_add_up_per_year(spark, sf01):
     assert all(abs(r[1] - 1.0) < 1e-9 for r in sums if r[1] is not None)
 
 
+def test_award_gross_lift_golden(spark):
+    import datetime as dt
+
+    # Invented wins and reports: film A wins in 2020 (twice, one a person award)
+    # and 2022; film B is only nominated; film C wins but has no dated report.
+    nominations = spark.createDataFrame(
+        [("A", 2022, "ec1", "Winner", None), ("A", 2020, "ec1", "Winner", None), ("A", 2020, "ec2", "Winner", "p1"),
+         ("A", 2020, "ec2", "Nominee", "p2"), ("B", 2020, "ec1", "Nominee", None), ("C", 2021, "ec1", "Winner", None)],
+        "film_id string, year int, award_id string, award_result string, person_id string")
+    revenue = spark.createDataFrame(
+        [("A", "USA", dt.date(2019, 5, 1), 100), ("A", "USA", dt.date(2019, 12, 31), 90),
+         ("A", "USA", dt.date(2020, 1, 1), 150), ("A", "USA ", dt.date(2021, 2, 1), 40),
+         ("A", "PERU", dt.date(2018, 3, 3), 7), ("B", "USA", dt.date(2019, 1, 1), 5),
+         ("C", "USA", None, 9)],
+        "film_id string, country string, date date, gross_up_to_date long")
+    got = [tuple(r) for r in mk.award_gross_lift(nominations, revenue).collect()]
+    # USA: 100 before, 150 lifetime; 'USA ' is its own market: 0 before, 40; PERU: 7 before and lifetime.
+    assert got == [("A", 2020, 3, 107, 90, 197, 3, 2)]
+
+
 CASES = [
     ("film_top_markets", mk.film_top_markets_job, sql.FILM_TOP_MARKETS),
     ("country_market_share", mk.country_market_share_job, sql.COUNTRY_MARKET_SHARE),
+    ("award_gross_lift", mk.award_gross_lift_job, sql.AWARD_GROSS_LIFT),
     ("weekend_report_share", mk.weekend_report_share_job, sql.WEEKEND_REPORT_SHARE),
 ]
 
