@@ -318,7 +318,7 @@ def revenue_corrections_merge_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def _children(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read(name) for name in schemas.FILM_CHILDREN}
+    return {name: store.read_declared(name) for name in schemas.FILM_CHILDREN}
 
 
 def film_dedupe_cascade_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,7 +356,7 @@ def catalog_schema_setup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in create_tables(spark, location):
         delivered = "awards_staging" if name == "awards_staging_typed" else name
-        counted = src.read(delivered).groupBy().agg(F.count(F.lit(1)).alias("delivered_rows"))
+        counted = src.read_declared(delivered).groupBy().agg(F.count(F.lit(1)).alias("delivered_rows"))
         rows.append(counted.select(F.lit(name).alias("table_name"),
                                    F.lit(len(schemas.TABLES[name].fields)).alias("columns"),
                                    F.lit(f"{location}/{name}.parquet").alias("location"),

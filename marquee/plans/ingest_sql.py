@@ -62,12 +62,15 @@ WHERE k.id <> s.first AND k.film_id <> s.new_film_id
 GROUP BY k.film_id
 """
 
+# Children every delivery carries (optional tables read as empty in the jobs).
+_DELIVERED_CHILDREN = [t for t in schemas.FILM_CHILDREN if t not in schemas.OPTIONAL_TABLES]
+
 FILM_DEDUPE_CASCADE = f"WITH m AS ({_MAPPING})\n" + "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(c.{row_key_column(t)} AS VARCHAR) AS row_key, m.old_film_id, m.new_film_id "
     f"FROM {t} c JOIN m ON c.film_id = m.old_film_id"
-    for t in schemas.FILM_CHILDREN)
+    for t in _DELIVERED_CHILDREN)
 
-_REFS = " UNION ALL ".join(f"SELECT film_id FROM {t}" for t in schemas.FILM_CHILDREN)
+_REFS = " UNION ALL ".join(f"SELECT film_id FROM {t}" for t in _DELIVERED_CHILDREN)
 
 FILM_DELETE_GUARD = f"""
 WITH req AS (SELECT id, film_id FROM films WHERE NOT (year BETWEEN 1901 AND 2155)),

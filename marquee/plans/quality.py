@@ -17,7 +17,7 @@ from marquee.operators import integrity
 from marquee.sources.tables import TableStore
 
 CHECKED_TABLES = ["films", "details", "genres", "film_genres", "persons", "credits", "collections",
-                  "film_collections", "award_categories", "nominations", "revenue"]
+                  "film_collections", "ratings", "award_categories", "nominations", "revenue"]
 
 
 def row_key_column(table: str) -> str:
@@ -36,7 +36,7 @@ def _with_title_fallback(films: DataFrame) -> DataFrame:
 def not_null_violations(store: TableStore) -> DataFrame:
     frames = []
     for t in CHECKED_TABLES:
-        df = store.read(t)
+        df = store.read_declared(t)
         if t == "films":
             df = _with_title_fallback(df)
         frames.append(integrity.not_null_violations(df, t, schemas.REQUIRED[t], row_key_column(t)))
@@ -46,7 +46,7 @@ def not_null_violations(store: TableStore) -> DataFrame:
 def primary_key_violations(store: TableStore) -> DataFrame:
     frames = []
     for t, cols in schemas.PRIMARY_KEYS.items():
-        dup = integrity.duplicate_keys(store.read(t), cols)
+        dup = integrity.duplicate_keys(store.read_declared(t), cols)
         frames.append(dup.select(F.lit(t).alias("table_name"), "key_value", "rows"))
     return _union(frames)
 
@@ -54,7 +54,7 @@ def primary_key_violations(store: TableStore) -> DataFrame:
 def unique_key_violations(store: TableStore) -> DataFrame:
     frames = []
     for t, cols in schemas.UNIQUE_KEYS:
-        dup = integrity.duplicate_keys(store.read(t), cols, fold_text=True)
+        dup = integrity.duplicate_keys(store.read_declared(t), cols, fold_text=True)
         frames.append(dup.select(F.lit(t).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
                                  "key_value", "rows"))
     return _union(frames)
@@ -63,7 +63,7 @@ def unique_key_violations(store: TableStore) -> DataFrame:
 def foreign_key_violations(store: TableStore) -> DataFrame:
     frames = []
     for child, ccol, parent, pcol in schemas.FOREIGN_KEYS:
-        orphans = integrity.orphan_references(store.read(child), ccol, store.read(parent), pcol)
+        orphans = integrity.orphan_references(store.read_declared(child), ccol, store.read_declared(parent), pcol)
         frames.append(orphans.select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
                                      "value", "rows"))
     return _union(frames)
@@ -73,13 +73,13 @@ def enum_conformance(store: TableStore) -> DataFrame:
     by_table: dict[str, dict[str, list[str]]] = {}
     for t, c, values in schemas.ENUMS:
         by_table.setdefault(t, {})[c] = values
-    return _union([integrity.enum_violations(store.read(t), t, row_key_column(t), domains)
+    return _union([integrity.enum_violations(store.read_declared(t), t, row_key_column(t), domains)
                    for t, domains in by_table.items()])
 
 
 def type_range_violations(store: TableStore) -> DataFrame:
     tables = [t for t in CHECKED_TABLES if t in schemas.TEXT_LIMITS or t in schemas.NUMERIC_RANGES]
-    return _union([integrity.range_violations(store.read(t), t, row_key_column(t),
+    return _union([integrity.range_violations(store.read_declared(t), t, row_key_column(t),
                                               schemas.TEXT_LIMITS.get(t, {}), schemas.NUMERIC_RANGES.get(t, {}))
                    for t in tables])
 
@@ -95,7 +95,7 @@ def integrity_report(store: TableStore) -> DataFrame:
         domains.setdefault(t, {})[c] = values
     row_counts = []
     for t in CHECKED_TABLES:
-        df = store.read(t)
+        df = store.read_declared(t)
         # films.name is required after the fallback to the original title.
         nulls = [(F.coalesce("name", "original_name") if (t, c) == ("films", "name") else F.col(c)).isNull()
                  for c in schemas.REQUIRED[t]]

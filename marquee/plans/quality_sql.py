@@ -1,8 +1,16 @@
-"""Reference SQL (DuckDB dialect) for the integrity reports, one SELECT per rule and table."""
+"""Reference SQL (DuckDB dialect) for the integrity reports, one SELECT per rule and table.
+
+The SQL names the tables every delivery carries; optional tables
+(``schemas.OPTIONAL_TABLES``) are left out, as the jobs read them as empty
+when they are absent.
+"""
 
 from marquee import schemas
 from marquee.plans.quality import CHECKED_TABLES, row_key_column
 
+_OPTIONAL = set(schemas.OPTIONAL_TABLES)
+_TABLES = [t for t in CHECKED_TABLES if t not in _OPTIONAL]
+
 
 def _txt(c: str) -> str:
     return f"CAST({c} AS VARCHAR)"
@@ -10,7 +18,7 @@ def _txt(c: str) -> str:
 
 def _not_null() -> str:
     parts = []
-    for t in CHECKED_TABLES:
+    for t in _TABLES:
         for c in schemas.REQUIRED[t]:
             expr = "coalesce(name, original_name)" if (t, c) == ("films", "name") else c
             parts.append(f"SELECT '{t}' AS table_name, {_txt(row_key_column(t))} AS row_key, "
@@ -34,17 +42,17 @@ NOT_NULL_VIOLATIONS = _not_null()
 
 PRIMARY_KEY_VIOLATIONS = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, key_value, rows FROM ({_dups(t, cols, False)})"
-    for t, cols in schemas.PRIMARY_KEYS.items())
+    for t, cols in schemas.PRIMARY_KEYS.items() if t not in _OPTIONAL)
 
 UNIQUE_KEY_VIOLATIONS = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS key_columns, key_value, rows FROM ({_dups(t, cols, True)})"
-    for t, cols in schemas.UNIQUE_KEYS)
+    for t, cols in schemas.UNIQUE_KEYS if t not in _OPTIONAL)
 
 FOREIGN_KEY_VIOLATIONS = "\nUNION ALL ".join(
     f"SELECT '{child}' AS child_table, '{ccol}' AS child_column, {_txt(ccol)} AS value, count(*) AS rows "
     f"FROM {child} WHERE {ccol} IS NOT NULL AND {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) "
     f"GROUP BY {ccol}"
-    for child, ccol, parent, pcol in schemas.FOREIGN_KEYS)
+    for child, ccol, parent, pcol in schemas.FOREIGN_KEYS if child not in _OPTIONAL and parent not in _OPTIONAL)
 
 
 def _enum() -> str:
@@ -63,7 +71,7 @@ ENUM_CONFORMANCE = _enum()
 
 def _ranges() -> str:
     parts = []
-    for t in CHECKED_TABLES:
+    for t in _TABLES:
         key = _txt(row_key_column(t))
         for c, n in schemas.TEXT_LIMITS.get(t, {}).items():
             parts.append(f"SELECT '{t}' AS table_name, {key} AS row_key, '{c}' AS column_name, {_txt(c)} AS value "

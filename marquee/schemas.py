@@ -36,6 +36,8 @@ CREDITS = _schema(
     ("id", _L), ("film_id", _S), ("person_id", _S), ("role_in_team", _S), ("role_in_film", _S),
 )
 COLLECTIONS = _schema(("id", _L), ("collection_id", _S), ("name", _S))
+# Critics' scores per film: IMDb out of 10 with one decimal, the other two in percent.
+RATINGS = _schema(("film_id", _S), ("imdb", T.DecimalType(3, 1)), ("rottentomatos", _I), ("metacritics", _I))
 FILM_COLLECTIONS = _schema(("film_id", _S), ("collection_id", _S))
 AWARD_CATEGORIES = _schema(
     ("id", _L), ("event_id", _S), ("event_name", _S), ("event_award_name", _S), ("category", _S),
@@ -75,6 +77,7 @@ TABLES: dict[str, T.StructType] = {
     "credits": CREDITS,
     "collections": COLLECTIONS,
     "film_collections": FILM_COLLECTIONS,
+    "ratings": RATINGS,
     "award_categories": AWARD_CATEGORIES,
     "nominations": NOMINATIONS,
     "revenue": REVENUE,
@@ -82,6 +85,9 @@ TABLES: dict[str, T.StructType] = {
     "awards_staging_typed": AWARDS_STAGING,
 }
 
+# Declared tables that a delivered folder may lack; jobs read them as empty when absent.
+OPTIONAL_TABLES = ["ratings"]
+
 # Tables physically partitioned on write, so that scans can prune partitions.
 PARTITION_COLUMNS: dict[str, list[str]] = {"revenue": ["year"]}
 
@@ -112,6 +118,7 @@ REQUIRED: dict[str, list[str]] = {
     "credits": ["id", "film_id", "person_id"],
     "collections": ["id", "collection_id", "name"],
     "film_collections": ["film_id", "collection_id"],
+    "ratings": ["film_id"],
     "award_categories": ["id", "event_id", "event_name", "category"],
     "nominations": ["id", "nomination_id", "film_id", "year", "award_id"],
     "revenue": ["id", "film_id", "country", "year", "week", "gross_profit", "gross_up_to_date"],
@@ -124,6 +131,7 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     "persons": ["person_id"],
     "credits": ["id"],
     "collections": ["collection_id"],
+    "ratings": ["film_id"],
     "award_categories": ["event_id"],
     "nominations": ["nomination_id"],
     "revenue": ["id"],
@@ -148,6 +156,7 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("film_genres", "film_id", "films", "film_id"),
     ("credits", "film_id", "films", "film_id"),
     ("film_collections", "film_id", "films", "film_id"),
+    ("ratings", "film_id", "films", "film_id"),
     ("nominations", "film_id", "films", "film_id"),
     ("revenue", "film_id", "films", "film_id"),
     ("film_genres", "genre_id", "genres", "id"),
@@ -158,7 +167,7 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 # Tables that refer to films.film_id, in the order reports list them.
-FILM_CHILDREN = ["details", "film_genres", "credits", "film_collections", "nominations", "revenue"]
+FILM_CHILDREN = ["details", "film_genres", "credits", "film_collections", "ratings", "nominations", "revenue"]
 
 # Closed value domains, in their declared spelling.
 AGE_RATINGS = ["0+", "6+", "12+", "16+", "18+"]
@@ -194,6 +203,7 @@ NUMERIC_RANGES: dict[str, dict[str, tuple[int | None, int | None]]] = {
     "films": {"year": YEAR_RANGE},
     "nominations": {"year": YEAR_RANGE},
     "details": {"budget": (0, None)},
+    "ratings": {"imdb": (0, 10), "rottentomatos": (0, 100), "metacritics": (0, 100)},
     "revenue": {
         "year": YEAR_RANGE,
         "gross_profit": (0, None), "gross_up_to_date": (0, None),

@@ -70,6 +70,10 @@ class TableStore:
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
+    def read_declared(self, name: str) -> DataFrame:
+        """Scan a table; an optional table (``schemas.OPTIONAL_TABLES``) reads as empty when absent."""
+        return self.read_or_empty(name) if name in schemas.OPTIONAL_TABLES else self.read(name)
+
     def _writer(self, df: DataFrame, name: str, mode: str):
         writer = df.write.mode(mode)
         parts = schemas.PARTITION_COLUMNS.get(name)

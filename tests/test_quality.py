@@ -56,3 +56,32 @@ def test_against_oracle(spark, data_root, folder, name, job, oracle):
     path = f"{data_root}/{folder}"
     df = job(spark, path)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(path), oracle, df.columns))
+
+
+def test_ratings_checked_when_delivered_and_empty_when_absent(spark, sf001, tmp_dir):
+    import decimal
+
+    from marquee import schemas
+    from marquee.sources.tables import TableStore, conform_to_schema
+
+    src = TableStore(spark, sf001)
+    assert q.foreign_key_violations(src).where("child_table = 'ratings'").count() == 0
+    store = TableStore(spark, tmp_dir)
+    for t in q.CHECKED_TABLES:
+        if t != "ratings":
+            store.overwrite(t, src.read(t))
+    film = src.read("films").select("film_id").first()[0]
+    d = decimal.Decimal
+    # Invented scores: an unknown film, out-of-range values, and a film rated twice.
+    ratings = conform_to_schema(spark.createDataFrame(
+        [("ff99999999", d("7.5"), 80, 90), (film, d("10.5"), 101, -1), (film, d("6.0"), 50, 50)],
+        "film_id string, imdb decimal(3,1), rottentomatos int, metacritics int"), schemas.RATINGS)
+    store.overwrite("ratings", ratings)
+    fk = [(r["value"], r["rows"]) for r in q.foreign_key_violations(store).where("child_table = 'ratings'").collect()]
+    assert fk == [("ff99999999", 1)]
+    pk = [(r["key_value"], r["rows"]) for r in q.primary_key_violations(store).where("table_name = 'ratings'").collect()]
+    assert pk == [(film, 2)]
+    rng = sorted(r["column_name"] for r in q.type_range_violations(store).where("table_name = 'ratings'").collect())
+    assert rng == ["imdb", "metacritics", "rottentomatos"]
+    report = {(r["rule"], r["violations"]) for r in q.integrity_report(store).where("table_name = 'ratings'").collect()}
+    assert report == {("foreign_key", 1), ("primary_key", 2), ("range", 3)}
