@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import ensure_checkpoint_dir, work_dir
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -16,3 +18,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_back(df: DataFrame, label: str = "frame") -> DataFrame:
+    """Write a frame once as Parquet under the shared working folder and read it back.
+
+    A columnar alternative to :func:`checkpoint` for wide frames that later
+    steps read several times and only partly: the write runs the plan once,
+    and each later read prunes columns and pushes filters into the scan. The
+    folder is new for every call, so nothing existing is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/frames/{label}-{uuid.uuid4().hex}.parquet"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

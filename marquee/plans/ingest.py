@@ -20,7 +20,7 @@ from marquee.functions.calendar import weekday_name
 from marquee.functions.text import prefixed_key
 from marquee.operators import derive
 from marquee.operators.keys import assign_ids
-from marquee.operators.materialize import checkpoint
+from marquee.operators.materialize import checkpoint, write_back
 from marquee.operators.mutate import delete_where
 from marquee.plans.quality import row_key_column
 from marquee.session import new_run_dir, work_dir
@@ -57,8 +57,19 @@ def _later_repeats(df: DataFrame, key: list[Column], order_col: str) -> DataFram
             .drop(*names, "_first"))
 
 
-def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(rows without a failure, rows with their failure ``reason``).
+
+    With ``materialize`` the checked rows are written once as Parquet to the
+    shared working folder, so that the accepted half (read several times by
+    numbering) and the rejected half do not each recompute the shuffles behind
+    ``df``. Used after the natural-key check, which shuffles the batch; checks
+    against parent keys only join to distinct keys that adaptive execution
+    broadcasts, and recomputing them measured faster than writing the batch.
+    """
     checked = df.withColumn("_reason", reason)
+    if materialize:
+        checked = write_back(checked, "checked")
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return accepted, rejected
@@ -80,7 +91,7 @@ def prepare_films(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid, rejected = _split(films, first_failure(checks))
     flagged = _later_repeats(valid, [F.lower("original_name"), F.col("year"), F.col("runtime_min")], "source_id")
     unique, repeats = _split(flagged.drop("film_id"),
-                             F.when(F.col("_repeat"), F.lit("duplicate_natural_key")))
+                             F.when(F.col("_repeat"), F.lit("duplicate_natural_key")), materialize=True)
     accepted = _number(unique.drop("_repeat"), schemas.KEY_PREFIX["films"], "film_id")
     cols = ["source_id", "id", "film_id", "name", "original_name", "year", "country", "runtime_min"]
     rejected = rejected.drop("film_id").unionByName(repeats.drop("_repeat"))
@@ -95,7 +106,7 @@ def prepare_persons(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid, rejected = _split(persons, first_failure(checks))
     flagged = _later_repeats(valid, [F.lower("name_local"), F.col("birthday")], "source_id")
     unique, repeats = _split(flagged.drop("person_id"),
-                             F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")))
+                             F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")), materialize=True)
     accepted = _number(unique.drop("_repeat"), schemas.KEY_PREFIX["persons"], "person_id")
     cols = ["source_id", "id", "person_id", "name_local", "name_eng", "birthday", "birth_place", "imdb_reference"]
     rejected = rejected.drop("person_id").unionByName(repeats.drop("_repeat"))
