@@ -20,7 +20,7 @@ from marquee.functions.calendar import weekday_name
 from marquee.functions.text import prefixed_key
 from marquee.operators import derive
 from marquee.operators.keys import assign_ids
-from marquee.operators.materialize import checkpoint, write_back
+from marquee.operators.materialize import checkpoint
 from marquee.operators.mutate import delete_where
 from marquee.plans.quality import row_key_column
 from marquee.session import new_run_dir, work_dir
@@ -60,8 +60,8 @@ def _later_repeats(df: DataFrame, key: list[Column], order_col: str) -> DataFram
 def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows without a failure, rows with their failure ``reason``).
 
-    With ``materialize`` the checked rows are written once as Parquet to the
-    shared working folder, so that the accepted half (read several times by
+    With ``materialize`` the checked rows are written once to a reliable
+    checkpoint in the shared working folder, so that the accepted half (read several times by
     numbering) and the rejected half do not each recompute the shuffles behind
     ``df``. Used after the natural-key check, which shuffles the batch; checks
     against parent keys only join to distinct keys that adaptive execution
@@ -69,7 +69,7 @@ def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[Da
     """
     checked = df.withColumn("_reason", reason)
     if materialize:
-        checked = write_back(checked, "checked")
+        checked = checkpoint(checked)
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return accepted, rejected
