@@ -15,6 +15,7 @@ from marquee.plans.revenue import SERIES, monthly_gross
 from marquee.sources.tables import TableStore
 
 TOP_MARKETS = 3
+OPENING_DAYS = 7
 WEEKEND_COMMENT = "WEEKEND DATA"
 
 
@@ -84,6 +85,31 @@ def award_gross_lift(nominations: DataFrame, revenue: DataFrame) -> DataFrame:
                     (F.col("reports") - F.col("reports_before_win")).alias("reports_from_win")))
 
 
+def opening_week_gross(revenue: DataFrame, days: int = OPENING_DAYS) -> DataFrame:
+    """Per film and country: cumulative gross at the end of its opening week, and its lifetime share.
+
+    The opening week is the ``days`` calendar days starting at the series'
+    first dated report; ``opening_gross`` is the largest cumulative gross
+    reported in it and ``lifetime_gross`` the largest overall, both over
+    reports with a date. ``opening_share`` is their ratio (NULL for a zero
+    lifetime).
+
+    Reports are first reduced to one row per series and date (partial
+    aggregate), so the join with each series' first date and the final
+    aggregate run over at most one row per calendar day of a series.
+    """
+    daily = (revenue.where(F.col("date").isNotNull())
+             .groupBy(*SERIES, "date").agg(F.max("gross_up_to_date").alias("_g")))
+    firsts = daily.groupBy(*SERIES).agg(F.min("date").alias("first_date"))
+    in_week = F.col("date") < F.date_add("first_date", days)
+    return (daily.join(firsts, SERIES)
+            .groupBy(*SERIES, "first_date")
+            .agg(F.max(F.when(in_week, F.col("_g"))).alias("opening_gross"),
+                 F.max("_g").alias("lifetime_gross"))
+            .withColumn("opening_share", F.when(F.col("lifetime_gross") != 0,
+                                                F.col("opening_gross") / F.col("lifetime_gross"))))
+
+
 def film_top_markets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return film_top_markets(TableStore(spark, source_dir).read("revenue"))
 
@@ -99,3 +125,7 @@ def weekend_report_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def award_gross_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = TableStore(spark, source_dir)
     return award_gross_lift(s.read("nominations"), s.read("revenue"))
+
+
+def opening_week_gross_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return opening_week_gross(TableStore(spark, source_dir).read("revenue"))

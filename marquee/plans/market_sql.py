@@ -48,3 +48,19 @@ SELECT film_id, first_win_year, wins,
        CAST(sum(n_all) - sum(n_before) AS BIGINT) AS reports_from_win
 FROM per_country GROUP BY film_id, first_win_year, wins
 """
+
+OPENING_WEEK_GROSS = """
+WITH d AS (
+  SELECT film_id, country, date, max(gross_up_to_date) AS g
+  FROM revenue WHERE date IS NOT NULL GROUP BY film_id, country, date),
+f AS (SELECT film_id, country, min(date) AS first_date FROM d GROUP BY film_id, country),
+o AS (
+  SELECT d.film_id, d.country, f.first_date,
+         max(g) FILTER (WHERE d.date < f.first_date + INTERVAL 7 DAY) AS opening_gross,
+         max(g) AS lifetime_gross
+  FROM d JOIN f ON d.film_id = f.film_id AND d.country = f.country
+  GROUP BY d.film_id, d.country, f.first_date)
+SELECT film_id, country, first_date, opening_gross, lifetime_gross,
+       CASE WHEN lifetime_gross <> 0 THEN opening_gross / lifetime_gross END AS opening_share
+FROM o
+"""

@@ -45,10 +45,28 @@ def test_award_gross_lift_golden(spark):
     assert got == [("A", 2020, 3, 107, 90, 197, 3, 2)]
 
 
+def test_opening_week_golden(spark):
+    import datetime as dt
+
+    # Invented reports: USA opens on 1 March (a drop inside the week, a NULL-date
+    # row, and a later peak); PERU opens and never grows; NIL has a zero counter.
+    revenue = spark.createDataFrame(
+        [("A", "USA", dt.date(2020, 3, 1), 10), ("A", "USA", dt.date(2020, 3, 7), 40),
+         ("A", "USA", dt.date(2020, 3, 7), 35), ("A", "USA", dt.date(2020, 3, 8), 55),
+         ("A", "USA", None, 999), ("A", "USA", dt.date(2020, 3, 20), 80),
+         ("A", "PERU", dt.date(2021, 1, 1), 5), ("A", "NIL", dt.date(2021, 1, 1), 0)],
+        "film_id string, country string, date date, gross_up_to_date long")
+    got = {r["country"]: (r["first_date"], r["opening_gross"], r["lifetime_gross"], r["opening_share"])
+           for r in mk.opening_week_gross(revenue).collect()}
+    assert got == {"USA": (dt.date(2020, 3, 1), 40, 80, 0.5), "PERU": (dt.date(2021, 1, 1), 5, 5, 1.0),
+                   "NIL": (dt.date(2021, 1, 1), 0, 0, None)}
+
+
 CASES = [
     ("film_top_markets", mk.film_top_markets_job, sql.FILM_TOP_MARKETS),
     ("country_market_share", mk.country_market_share_job, sql.COUNTRY_MARKET_SHARE),
     ("award_gross_lift", mk.award_gross_lift_job, sql.AWARD_GROSS_LIFT),
+    ("opening_week_gross", mk.opening_week_gross_job, sql.OPENING_WEEK_GROSS),
     ("weekend_report_share", mk.weekend_report_share_job, sql.WEEKEND_REPORT_SHARE),
 ]
 
