@@ -48,3 +48,29 @@ def test_search_title_subset_of_all_fields(spark, data_root):
         assert title <= every
     assert cat.search_all_fields(cards, None).count() == 0
     assert cards.where(F.col("runtime").isNotNull()).count() > 0
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["Ann Lee", " ann lee", "ANN LEE ", "Bo", "bo", "Дина", " ДИНА", None]),
+                          st.sampled_from([None, 1, 2])), min_size=1, max_size=30))
+def test_duplicate_persons_match_brute_force(spark, people):
+    import datetime as dt
+
+    # Invented people: a few names in case and space variants, some birthdays missing.
+    rows = [(i + 1, f"pp{i + 1:08d}", name, None if day is None else dt.date(1980, 1, day))
+            for i, (name, day) in enumerate(people)]
+    df = conform_to_schema(spark.createDataFrame(rows, "id long, person_id string, name_local string, birthday date"),
+                           schemas.PERSONS)
+    groups = {}
+    for pid, person_id, name, day in rows:
+        if name is not None and day is not None:
+            groups.setdefault((name.strip(" ").lower(), day), []).append((pid, person_id))
+    expected = set()
+    for members in groups.values():
+        head = min(members)
+        expected |= {(head[0], m[0], head[1], m[1]) for m in members if m != head}
+    from marquee.plans.catalog import person_duplicate_candidates
+
+    got = [tuple(r) for r in person_duplicate_candidates(df).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
