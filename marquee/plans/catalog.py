@@ -156,7 +156,7 @@ def director_gross(revenue: DataFrame, credits: DataFrame, persons: DataFrame,
                 .join(names, "person_id"))
     return (directed.join(film_gross(revenue), "film_id", "left")
             .groupBy("person_id")
-            .agg(F.first("name_local").alias("name_local"),
+            .agg(F.min("name_local").alias("name_local"),
                  F.countDistinct("film_id").alias("films"),
                  F.sum("film_gross").cast("long").alias("lifetime_gross")))
 
@@ -168,7 +168,7 @@ def collection_gross(collections: DataFrame, film_collections: DataFrame, revenu
     return (base.join(links, "collection_id", "left")
             .join(film_gross(revenue), "film_id", "left")
             .groupBy("collection_id")
-            .agg(F.first("name").alias("name"),
+            .agg(F.min("name").alias("name"),
                  F.countDistinct("film_id").alias("films"),
                  F.sum("film_gross").cast("long").alias("lifetime_gross")))
 
