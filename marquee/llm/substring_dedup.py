@@ -153,49 +153,72 @@ def _row(part: int, keys: np.ndarray, text: np.ndarray, start: np.ndarray, windo
 _SENT = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("ids", "tags", "counts", "steps", "windows"))])
 
 
-def _subtree(batches: Batches) -> Batches:
-    """Finds the nodes with several documents among a task's suffixes."""
-    keys, texts, starts, windows, seen = [], [], [], [], 0
+def _read(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """For each packed row: its texts' keys, then text number, start and window of each suffix."""
     for batch in batches:
         for number in range(batch.num_rows):
             row = {name: batch.column(name)[number].as_py() for name in _SENT.names[1:]}
-            own = np.empty(len(row["tags"]) // 4, dtype=_KEY)
-            own["id"], own["tag"] = _unpack(row["ids"], "<i8"), np.frombuffer(row["tags"], dtype="<i4")
+            keys = np.empty(len(row["tags"]) // 4, dtype=_KEY)
+            keys["id"], keys["tag"] = _unpack(row["ids"], "<i8"), np.frombuffer(row["tags"], dtype="<i4")
             counts = _unpack(row["counts"], "<u4").astype(np.int64)
             sums = np.cumsum(_unpack(row["steps"], "<u4"), dtype=np.int64)
             start = (sums - np.repeat(np.r_[0, sums[np.cumsum(counts)[:-1] - 1]], counts)).astype(np.uint32)
-            text = np.repeat(np.arange(seen, seen + len(own), dtype=np.uint32), counts)
-            if row["windows"] is None:
-                yield _found(own, text - np.uint32(seen), start)
-                continue
-            keys.append(own)
-            texts.append(text)
-            starts.append(start)
-            windows.append(_unpack(row["windows"], "<u8", 7))
-            seen += len(own)
-    if not keys:
-        return
-    key, text, start, window = (np.concatenate(x) for x in (keys, texts, starts, windows))
-    del keys, texts, starts, windows
-    order = np.argsort(window)
-    window = window[order]
-    equal = np.zeros(len(window) + 1, dtype=bool)
-    np.equal(window[1:], window[:-1], out=equal[1:-1])
-    inner = equal[:-1] | equal[1:]
-    order, window = order[inner], window[inner]
-    if not len(order):
-        return
-    node = np.flatnonzero(np.r_[True, window[1:] != window[:-1]])
-    ids = key["id"][text[order]]
-    repeats = np.sort(order[ids > np.repeat(np.minimum.reduceat(ids, node), np.diff(np.r_[node, len(order)]))])
-    if len(repeats):
-        yield _found(key, text[repeats], start[repeats])
+            text = np.repeat(np.arange(len(keys), dtype=np.uint32), counts)
+            yield keys, text, start, None if row["windows"] is None else _unpack(row["windows"], "<u8", 7)
+
+
+def _subtree(parts: int) -> Callable[[Batches], Batches]:
+    """Finds the nodes with several documents among a task's suffixes; packs their suffixes by document."""
+    def by_document(keys: np.ndarray, text: np.ndarray, start: np.ndarray) -> Batches:
+        part = (w.mix(keys["id"].astype(np.uint64) ^ keys["tag"].astype(np.uint64)) % np.uint64(parts)).astype(np.int32)[text]
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        for number in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[number]:cuts[number + 1]]
+            yield _row(number, keys, text[own], start[own], None)
+
+    def search(batches: Batches) -> Batches:
+        held, seen = [], 0
+        for keys, text, start, window in _read(batches):
+            if window is None:
+                yield from by_document(keys, text, start)
+            else:
+                held.append((keys, text + np.uint32(seen), start, window))
+                seen += len(keys)
+        if not held:
+            return
+        keys, text, start, window = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        order = np.argsort(window)
+        window = window[order]
+        equal = np.zeros(len(window) + 1, dtype=bool)
+        np.equal(window[1:], window[:-1], out=equal[1:-1])
+        inner = equal[:-1] | equal[1:]
+        order, window = order[inner], window[inner]
+        if len(order):
+            node = np.flatnonzero(np.r_[True, window[1:] != window[:-1]])
+            ids = keys["id"][text[order]]
+            first = np.repeat(np.minimum.reduceat(ids, node), np.diff(np.r_[node, len(order)]))
+            repeats = np.sort(order[ids > first])
+            yield from by_document(keys, text[repeats], start[repeats])
+
+    return search
+
+
+def _gather(batches: Batches) -> Batches:
+    """Joins what the subtrees found for each document."""
+    held = [(keys[text], start) for keys, text, start, _ in _read(batches)]
+    if held:
+        keys, start = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((keys["tag"], keys["id"]))
+        keys = keys[order]
+        yield _found(keys, np.cumsum(np.r_[False, keys[1:] != keys[:-1]]), start[order])
 
 
 def _found(keys: np.ndarray, text: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """The starts of removed windows, a row for each text."""
+    """The starts of removed windows, a row for each text; `keys` has one for each start."""
     cuts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-    own = keys[text[cuts]]
+    own = keys[cuts]
     offsets = (np.r_[cuts, len(text)] * 4).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(starts.astype("<u4").tobytes())])
     return pa.RecordBatch.from_arrays([pa.array(own["id"].copy()), pa.array(own["tag"].copy()), packed], ["id", "tag", "starts"])
@@ -206,10 +229,8 @@ def _cut_texts(size: int) -> Callable[[Batches], Batches]:
     def cut(batches: Batches) -> Batches:
         for batch, data, offsets in w.slices(batches, "body"):
             found = w.cut(data, offsets)
-            lists = batch.column("starts")
-            packed, ends = w.text_bytes(lists.flatten())
-            counts = np.diff(ends[np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]]) // 4
-            starts = np.frombuffer(packed.tobytes(), dtype="<u4") + np.repeat(found.first[:-1], counts)
+            packed, ends = w.text_bytes(batch.column("starts"))
+            starts = np.frombuffer(packed.tobytes(), dtype="<u4") + np.repeat(found.first[:-1], np.diff(ends) // 4)
             room = len(found.starts) + 1
             gone = np.cumsum(np.bincount(starts, minlength=room) - np.bincount(starts + size, minlength=room))[:-1] > 0
             text = found.texts()
@@ -239,8 +260,8 @@ def cut_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text_co
     parts = 1 + sum(n for level, _, n in counted if level == 0) // suffixes
     sent = "part int, ids binary, tags binary, counts binary, steps binary, windows binary"
     found = (rows.select("id", "tag", "body").mapInArrow(_send(size, frequent, parts), sent)
-             .repartition(parts, "part").mapInArrow(_subtree, "id bigint, tag int, starts binary")
-             .groupBy("id", "tag").agg(F.collect_list("starts").alias("starts")))
+             .repartition(parts, "part").mapInArrow(_subtree(parts), sent)
+             .repartition(parts, "part").mapInArrow(_gather, "id bigint, tag int, starts binary"))
     joined = rows.join(found, ["id", "tag"], "left").select("rest", "body", "starts")
     kinds = f"rest {rows.schema['rest'].dataType.simpleString()}, body string, n_words bigint, n_removed bigint"
     cut = joined.mapInArrow(_cut_texts(size), kinds)
