@@ -323,7 +323,8 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of the smallest id in each near-duplicate group, and all rows without an id, unchanged."""
     gone = near_groups(docs, size, percent, id_col, text_col).where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("gone"))
+    return rows.join(gone, "gone", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
