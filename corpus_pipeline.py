@@ -8,8 +8,9 @@ the columns of `documents`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, quality_rules
+from marquee.llm import exact_dedup, jaccard_join, packing, quality_rules, substring_dedup
 from marquee.session import new_run_dir
 
 
@@ -23,9 +24,28 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return exact_dedup.keep_one(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group with a 5-word shingle similarity of 0.8 or more."""
+    return jaccard_join.keep_one(docs)
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages of 50 words or more that an earlier document has; drops documents with nothing left."""
+    cut = substring_dedup.cut_repeats(docs, size=50).where("n_removed = 0 OR n_removed < n_words").select("row.*")
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token sequences for training."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("quality rules", quality),
     ("exact dedup", exact_copies),
+    ("near-duplicate groups", near_copies),
+    ("substring dedup", repeated_passages),
+    ("packing", packed),
 ]
 
 
