@@ -148,7 +148,9 @@ def cascade_order(docs: DataFrame, text_col: str = "text", rules: Sequence[str]
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[str] = tuple(RULES), sample_rows: int = 1000) -> DataFrame:
     """The rows whose text no rule rejects, unchanged."""
     order = cascade_order(docs, text_col, rules, sample_rows)
-    return _judged(_held(docs, text_col), order).where("failed IS NULL").select("row.*")
+    # A filter on a row number is not moved below the cascade, where each rule would be written out many times.
+    judged = _judged(_held(docs, text_col), order).withColumn("place", F.monotonically_increasing_id())
+    return judged.where("failed IS NULL AND place >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
