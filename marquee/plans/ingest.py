@@ -19,7 +19,7 @@ from marquee import schemas
 from marquee.functions.calendar import weekday_name
 from marquee.functions.text import prefixed_key
 from marquee.operators import derive
-from marquee.operators.keys import assign_ids
+from marquee.operators.keys import MAX_KEY_NUMBER, assign_ids
 from marquee.operators.materialize import checkpoint
 from marquee.operators.mutate import delete_where
 from marquee.plans.quality import row_key_column
@@ -76,7 +76,8 @@ def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[Da
 
 
 def _number(accepted: DataFrame, prefix: str | None, key_col: str | None) -> DataFrame:
-    numbered = assign_ids(accepted, ["source_id"])
+    # Only string keys have a fixed number of digits; plain ids go on.
+    numbered = assign_ids(accepted, ["source_id"], limit=MAX_KEY_NUMBER if prefix else None)
     if prefix:
         numbered = numbered.withColumn(key_col, prefixed_key(prefix, "id"))
     return numbered
