@@ -131,6 +131,7 @@ def test_large_group_is_split(spark, monkeypatch):
 
 def test_quality_measures_and_verdicts(docs, texts, empty):
     names = ["words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    good = set()
     for row in quality_rules._measured(quality_rules._held(docs, "text"), names).collect():
         text = texts[row.row.doc_id][1] or ""
         own = words(text)
@@ -140,9 +141,11 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(own), sum(map(len, own)), len(covered))
         assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.n_symbols == len(re.findall("[#*$%&|<>]", text))
+        if len(own) >= 50 and 2 * len(covered) <= len(own):
+            good.add(row.row.doc_id)
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {n for n, t, *_ in texts if len(words(t)) >= 50 and not (t or "").startswith("a b c")}
+    assert {r.doc_id for r in kept.collect()} == good
     assert quality_rules.keep_good(empty).count() == 0
 
 
