@@ -19,7 +19,7 @@ from marquee import schemas
 from marquee.functions.calendar import weekday_name
 from marquee.functions.text import prefixed_key
 from marquee.operators import derive
-from marquee.operators.keys import MAX_KEY_NUMBER, assign_ids
+from marquee.operators.keys import MAX_KEY_NUMBER, assign_ids, max_id
 from marquee.operators.materialize import checkpoint
 from marquee.operators.mutate import delete_where
 from marquee.plans.quality import row_key_column
@@ -42,19 +42,26 @@ def _too_long(limits: dict[str, int]) -> list[tuple[Column, str]]:
     return [(F.length(c) > n, f"too_long:{c}") for c, n in limits.items()]
 
 
-def _later_repeats(df: DataFrame, key: list[Column], order_col: str) -> DataFrame:
-    """Flag ``_repeat`` on rows whose key is held by a row with a smaller ``order_col``.
+def _later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: DataFrame | None = None) -> DataFrame:
+    """Flag ``_repeat`` on rows whose key is held by a row with a smaller ``order_col`` or by a ``stored`` row.
 
     The smallest value per key is a partial/final aggregate joined back on the
     key, so a key held by many rows is combined map-side, never buffered in one task.
+    Stored rows are cut to the batch's keys first; only those are shuffled.
     """
     keyed = df.select("*", *[k.alias(f"_nk{i}") for i, k in enumerate(key)])
     names = [f"_nk{i}" for i in range(len(key))]
     complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
     firsts = keyed.where(complete).groupBy(*names).agg(F.min(order_col).alias("_first"))
+    if stored is None:
+        firsts = firsts.withColumn("_stored", F.lit(False))
+    else:
+        held = (stored.select(*[k.alias(n) for k, n in zip(key, names)])
+                .join(firsts.select(*names), names, "left_semi").distinct().withColumn("_held", F.lit(True)))
+        firsts = firsts.join(held, names, "left").withColumn("_stored", F.col("_held").isNotNull()).drop("_held")
     return (keyed.join(firsts, names, "left")
-            .withColumn("_repeat", F.coalesce(F.col(order_col) != F.col("_first"), F.lit(False)))
-            .drop(*names, "_first"))
+            .withColumn("_repeat", F.coalesce(F.col("_stored") | (F.col(order_col) != F.col("_first")), F.lit(False)))
+            .drop(*names, "_first", "_stored"))
 
 
 def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -75,40 +82,50 @@ def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[Da
     return accepted, rejected
 
 
-def _number(accepted: DataFrame, prefix: str | None, key_col: str | None) -> DataFrame:
+def _number(accepted: DataFrame, stored: DataFrame | None, prefix: str | None = None,
+            key_col: str | None = None) -> DataFrame:
+    """Ids that continue from the largest stored one, and string keys where the table has them."""
     # Only string keys have a fixed number of digits; plain ids go on.
-    numbered = assign_ids(accepted, ["source_id"], limit=MAX_KEY_NUMBER if prefix else None)
+    numbered = assign_ids(accepted, ["source_id"], start=max_id(stored), limit=MAX_KEY_NUMBER if prefix else None)
     if prefix:
         numbered = numbered.withColumn(key_col, prefixed_key(prefix, "id"))
     return numbered
 
 
-def prepare_films(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate a batch of film records: (accepted with new keys, rejected with reason)."""
+def _film_natural_key() -> list[Column]:
+    return [F.lower("original_name"), F.col("year"), F.col("runtime_min")]
+
+
+def prepare_films(batch: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Validate a batch of film records: (accepted with new keys, rejected with reason).
+
+    Here and in the other ``prepare_`` functions, ``stored`` holds the rows of earlier loads:
+    ids continue from theirs, and a natural key that they hold is a repeat.
+    """
     films = derive.fill_film_name(batch).withColumnRenamed("id", "source_id")
     checks = (_missing(["original_name", "year", "country", "runtime_min"])
               + [(~F.col("year").between(_YEAR_LO, _YEAR_HI), "year_out_of_range")]
               + _too_long({"name": 120, "original_name": 120, "country": 100}))
     valid, rejected = _split(films, first_failure(checks))
-    flagged = _later_repeats(valid, [F.lower("original_name"), F.col("year"), F.col("runtime_min")], "source_id")
+    flagged = _later_repeats(valid, _film_natural_key(), "source_id", stored)
     unique, repeats = _split(flagged.drop("film_id"),
                              F.when(F.col("_repeat"), F.lit("duplicate_natural_key")), materialize=True)
-    accepted = _number(unique.drop("_repeat"), schemas.KEY_PREFIX["films"], "film_id")
+    accepted = _number(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["films"], "film_id")
     cols = ["source_id", "id", "film_id", "name", "original_name", "year", "country", "runtime_min"]
     rejected = rejected.drop("film_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
 
 
-def prepare_persons(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_persons(batch: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate a batch of person records; a NULL birthday never makes a repeat."""
     persons = batch.withColumnRenamed("id", "source_id")
     checks = (_missing(["name_local", "name_eng"])
               + _too_long({"name_local": 120, "name_eng": 120, "birth_place": 160, "imdb_reference": 10}))
     valid, rejected = _split(persons, first_failure(checks))
-    flagged = _later_repeats(valid, [F.lower("name_local"), F.col("birthday")], "source_id")
+    flagged = _later_repeats(valid, [F.lower("name_local"), F.col("birthday")], "source_id", stored)
     unique, repeats = _split(flagged.drop("person_id"),
                              F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")), materialize=True)
-    accepted = _number(unique.drop("_repeat"), schemas.KEY_PREFIX["persons"], "person_id")
+    accepted = _number(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["persons"], "person_id")
     cols = ["source_id", "id", "person_id", "name_local", "name_eng", "birthday", "birth_place", "imdb_reference"]
     rejected = rejected.drop("person_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
@@ -120,7 +137,8 @@ def _known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: st
     return df.join(keys, col, "left")
 
 
-def prepare_credits(batch: DataFrame, films: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_credits(batch: DataFrame, films: DataFrame, persons: DataFrame,
+                    stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate credits: both references must name stored films and people; repeats are legal."""
     credits = batch.withColumnRenamed("id", "source_id")
     credits = _known(credits, "film_id", films, "film_id", "_film_ok")
@@ -129,7 +147,7 @@ def prepare_credits(batch: DataFrame, films: DataFrame, persons: DataFrame) -> t
               + [(F.col("_film_ok").isNull(), "unknown_film"), (F.col("_person_ok").isNull(), "unknown_person")]
               + _too_long({"role_in_team": 120, "role_in_film": 150}))
     accepted, rejected = _split(credits, first_failure(checks))
-    accepted = _number(accepted.drop("_film_ok", "_person_ok"), None, None)
+    accepted = _number(accepted.drop("_film_ok", "_person_ok"), stored)
     cols = ["source_id", "id", "film_id", "person_id", "role_in_team", "role_in_film"]
     return accepted.select(*cols), rejected.drop("_film_ok", "_person_ok")
 
@@ -139,7 +157,8 @@ _NON_NEGATIVE = ["week", "gross_profit", "gross_up_to_date", "screens", "viewers
                  "days_in_theaters", "weeks_in_theaters"]
 
 
-def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime,
+                    stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Derive weekday, missing year and week and audit times; validate; number in incoming order."""
     reports = derive.apply_defaults(batch, "revenue").withColumnRenamed("id", "source_id")
     reports = derive.with_day_of_week(reports)
@@ -152,7 +171,7 @@ def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime) -> tup
               + [(F.col(c) < 0, f"negative:{c}") for c in _NON_NEGATIVE]
               + _too_long({"currency": 3}))
     accepted, rejected = _split(reports, first_failure(checks))
-    accepted = _number(accepted.drop("_film_ok"), None, None)
+    accepted = _number(accepted.drop("_film_ok"), stored)
     return accepted.select(*REVENUE_OUTPUT), rejected.drop("_film_ok")
 
 
@@ -342,7 +361,8 @@ def film_dedupe_cascade_job(spark: SparkSession, source_dir: str) -> DataFrame:
     report = wh.write_batch("film_repointed_rows", repointed_rows(children, mapping))
     for name, df in children.items():
         wh.overwrite(name, cascade_film_keys(df, mapping))
-    wh.overwrite("films", films.join(mapping.withColumnRenamed("old_film_id", "film_id"), "film_id", "left_anti"))
+    # By record, not by film_id: repeats may share one.
+    wh.overwrite("films", _later_repeats(films, _film_natural_key(), "id").where(~F.col("_repeat")).drop("_repeat"))
     return report
 
 

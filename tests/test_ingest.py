@@ -81,6 +81,49 @@ def test_films_ingest_rules(spark):
     assert reasons == {4: "duplicate_natural_key", 6: "missing:original_name", 7: "year_out_of_range"}
 
 
+def test_second_film_load_continues_keys_and_rejects_stored_films(spark, tmp_dir):
+    wh = TableStore(spark, tmp_dir)
+    first = [(1, None, "Noon", 2021, "Peru", 88), (2, None, "Low Tide", 2020, "UK", 101)]
+    second = [(1, None, "NOON", 2021, "Peru", 88), (2, None, "Noon", 2022, "Peru", 88), (3, None, "noon", 2022, "UK", 88)]
+    ing.load_batch(wh, "films", *ing.prepare_films(_films(spark, first), wh.read_or_empty("films")))
+    for expected in (1, 0):
+        accepted, rejected = ing.prepare_films(_films(spark, second), wh.read("films"))
+        assert rejected.count() == 3 - expected
+        assert ing.load_batch(wh, "films", accepted, rejected).count() == expected
+    got = [(r["film_id"], r["original_name"], r["year"]) for r in wh.read("films").orderBy("id").collect()]
+    assert got == [("ff00000001", "Noon", 2021), ("ff00000002", "Low Tide", 2020), ("ff00000003", "Noon", 2022)]
+
+
+def test_second_person_load(spark):
+    def persons(rows):
+        return conform_to_schema(spark.createDataFrame(rows, "id long, name_local string, name_eng string, birthday date"),
+                                 schemas.PERSONS)
+
+    born = dt.date(1970, 5, 1)
+    stored = persons([(7, "Ana", "Ana", born), (8, "Bo", "Bo", None)])
+    accepted, rejected = ing.prepare_persons(persons([(1, "ANA", "Ana", born), (2, "Bo", "Bo", None)]), stored)
+    assert [(r["source_id"], r["person_id"]) for r in accepted.collect()] == [(2, "pp00000009")]
+    assert [(r["source_id"], r["reason"]) for r in rejected.collect()] == [(1, "duplicate_name_and_birthday")]
+
+
+def test_only_string_keys_run_out(spark, monkeypatch):
+    monkeypatch.setattr(ing, "MAX_KEY_NUMBER", 1)
+    films = _films(spark, [(1, None, "A", 2020, "UK", 90), (2, None, "B", 2020, "UK", 90)])
+    with pytest.raises(KeyOverflowError):
+        ing.prepare_films(films)
+    films = films.withColumn("film_id", F.lit("ff00000001"))
+    persons = spark.createDataFrame([("pp00000001",)], "person_id string")
+    batch = conform_to_schema(spark.createDataFrame([(i, "ff00000001", "pp00000001") for i in (1, 2, 3)],
+                                                    "id long, film_id string, person_id string"), schemas.CREDITS)
+    accepted, _ = ing.prepare_credits(batch, films, persons, stored=batch)
+    assert sorted(r["id"] for r in accepted.collect()) == [4, 5, 6]
+    reports = conform_to_schema(spark.createDataFrame([(i, "ff00000001", "UK", 5, 5) for i in (1, 2, 3)],
+                                "id long, film_id string, country string, gross_profit long, gross_up_to_date long"),
+                                schemas.REVENUE)
+    accepted, _ = ing.prepare_revenue(reports, films, dt.datetime(2024, 1, 1), stored=reports)
+    assert sorted(r["id"] for r in accepted.collect()) == [4, 5, 6]
+
+
 def test_revenue_ingest_stamps_and_rejects(spark):
     films = _films(spark, [(1, None, "A", 2020, "UK", 90)]).withColumn("film_id", F.lit("ff00000001"))
     batch = conform_to_schema(spark.createDataFrame(
