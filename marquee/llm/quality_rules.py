@@ -76,6 +76,7 @@ MEASURES: Mapping[str, Sequence[Callable[[], Mapping[str, Column]]]] = {
     "words": [lambda: {"words": _words()}, lambda: {"n_words": F.size("words").cast("long")}],
     "word_chars": [lambda: {"word_chars": F.length(F.array_join("words", "")).cast("long")}],
     "n_symbols": [lambda: {"n_symbols": (F.length("body") - F.length(F.regexp_replace("body", "[#*$%&|<>]+", ""))).cast("long")}],
+    "n_bars": [lambda: {"n_bars": F.size(F.filter("words", lambda x: x == "|")).cast("long")}],
     "n_dup_lines": [
         lambda: {"lines": F.filter(F.split("body", "\n"), lambda x: F.trim(x, F.lit(SPACES)) != "")},
         lambda: {"n_lines": F.size("lines").cast("long"), "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")}],
@@ -88,6 +89,7 @@ MEASURES: Mapping[str, Sequence[Callable[[], Mapping[str, Column]]]] = {
 }
 """How to measure the text in `body`: columns to add, step by step. Each step reads those before it.
 
+`n_bars` counts bars that stand alone, as between the cells of a table.
 `n_repeat_words` counts the words in 3-word windows that occur twice or more in the text.
 Words are compared by 64-bit hashes; a text may have up to 2**26 words.
 """
@@ -95,7 +97,7 @@ Words are compared by 64-bit hashes; a text may have up to 2**26 words.
 RULES: Mapping[str, tuple[Sequence[str], Callable[[], Column]]] = {
     "too_short": (["words"], lambda: F.col("n_words") < 50),
     "odd_word_length": (["words", "word_chars"], lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
-    "symbol_heavy": (["words", "n_symbols"], lambda: 10 * F.col("n_symbols") > F.col("n_words")),
+    "symbol_heavy": (["words", "n_symbols", "n_bars"], lambda: 10 * (F.col("n_symbols") - F.col("n_bars")) > F.col("n_words")),
     "duplicate_lines": (["n_dup_lines"], lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
     "repetitive": (["words", "n_repeat_words"], lambda: 100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
 }

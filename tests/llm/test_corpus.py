@@ -149,6 +149,14 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_tables_are_not_symbols(spark):
+    # Made-up texts: a table, and words with symbols stuck to them.
+    table = "\n".join(" | ".join(f"cell{row}x{column}" for column in range(6)) for row in range(12))
+    noise = " ".join(f"word{number}$$$" for number in range(60))
+    rows = spark.createDataFrame([(1, table), (2, noise)], "doc_id long, text string")
+    assert [row.doc_id for row in quality_rules.keep_good(rows).collect()] == [1]
+
+
 def _tokenizer():
     from tokenizers import Tokenizer
 
