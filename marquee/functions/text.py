@@ -20,15 +20,24 @@ def fold(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def strip(c: Column | str) -> Column:
+    """Text without surrounding white space (tabs and line breaks too, not only spaces)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def trim_fold(c: Column | str) -> Column:
     """Text without surrounding white space, lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip(c))
 
 
 def flag_value(c: Column | str) -> Column:
     """A yes/no text flag as boolean.
 
-    'true'/'false' in any case with surrounding spaces give True/False; NULL or
+    'true'/'false' in any case with surrounding white space give True/False; NULL or
     blank text gives NULL; any other text also gives NULL (see :func:`flag_is_invalid`).
     """
     t = trim_fold(c)

@@ -58,17 +58,19 @@ def range_violations(df: DataFrame, table: str, key_col: str, text_limits: dict[
     return _exploded(df, table, key_col, items, ["column_name", "value"])
 
 
+def declared_spelling(c: str, values: Sequence[str]) -> Column:
+    """The member of a closed domain that equals the value ignoring case, NULL when there is none."""
+    lowered = F.lower(F.col(c))
+    return F.coalesce(*[F.when(lowered == v.lower(), F.lit(v)) for v in values])
+
+
 def enum_violations(df: DataFrame, table: str, key_col: str, domains: dict[str, list[str]]) -> DataFrame:
     """Values outside a closed domain: conformed is the declared spelling when only case differs, else NULL."""
     items = []
     for c, values in domains.items():
-        lowered = F.lower(F.col(c))
-        conformed = F.lit(None).cast("string")
-        for v in reversed(values):
-            conformed = F.when(lowered == v.lower(), F.lit(v)).otherwise(conformed)
         items.append((F.col(c).isNotNull() & ~F.col(c).isin(*values),
                       F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
-                               conformed.alias("conformed"))))
+                               declared_spelling(c, values).alias("conformed"))))
     return _exploded(df, table, key_col, items, ["column_name", "value", "conformed"])
 
 
@@ -140,6 +142,13 @@ def orphan_references(child: DataFrame, child_col: str, parent: DataFrame, paren
     return counts.join(parents, "_v", "left_anti").select(as_text("_v").alias("value"), "rows")
 
 
+def type_problem(df: DataFrame, schema: T.StructType) -> Column:
+    """``bad_type:<column>`` for the first declared column of ``df`` whose value does not convert, else NULL."""
+    return F.coalesce(F.lit(None).cast("string"), *[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f"bad_type:{f.name}"))
+        for f in schema.fields if f.name in df.columns])
+
+
 def conform_types(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Cast every declared column with ``try_cast``: (typed rows, rejected rows with a reason).
 
@@ -147,16 +156,9 @@ def conform_types(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataF
     '1950-01-00', a number with too many decimals for its scale) rejects
     the row instead of failing the job; missing columns become NULL.
     """
-    casts, bad = [], []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cast = F.col(field.name).try_cast(field.dataType)
-            casts.append(cast.alias(field.name))
-            bad.append(F.when(F.col(field.name).isNotNull() & cast.isNull(), F.lit(f"bad_type:{field.name}")))
-        else:
-            casts.append(F.lit(None).cast(field.dataType).alias(field.name))
-    reason = F.coalesce(*bad) if bad else F.lit(None).cast("string")
-    checked = df.withColumn("_reason", reason)
+    casts = [(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+             .alias(f.name) for f in schema.fields]
+    checked = df.withColumn("_reason", type_problem(df, schema))
     typed = checked.where(F.col("_reason").isNull()).select(*casts)
     rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return typed, rejected

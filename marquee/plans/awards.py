@@ -48,8 +48,12 @@ _FOLDED = ["_k1", "_k2", "_k3"]
 
 
 def staging_rejection(raw: DataFrame) -> Column:
-    """The first schema rule a raw export row breaks, or NULL when it is valid."""
-    checks = [F.when(flag_is_invalid(f), F.lit(f"invalid_flag:{f}")) for f in schemas.AWARD_FLAGS]
+    """The first schema rule a raw export row breaks, or NULL when it is valid.
+
+    What the reader could not parse (``problem``, if the export has that column) comes first.
+    """
+    checks = [F.col("problem")] if "problem" in raw.columns else []
+    checks += [F.when(flag_is_invalid(f), F.lit(f"invalid_flag:{f}")) for f in schemas.AWARD_FLAGS]
     checks.append(F.when(~F.col("year").between(*schemas.YEAR_RANGE), F.lit("year_out_of_range")))
     checks += [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in schemas.STAGING_TEXT_LIMITS.items()]
     return F.coalesce(*checks)
@@ -66,7 +70,7 @@ def ingest_awards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = [F.col(c) if c not in schemas.AWARD_FLAGS else flag_value(c).alias(c) for c in STAGING_COLUMNS]
     accepted = checked.where(F.col("_reason").isNull()).select(*typed)
     rejected = (checked.where(F.col("_reason").isNotNull())
-                .select(*[F.col(c) for c in raw.columns], F.col("_reason").alias("reason")))
+                .select(*[F.col(c) for c in raw.columns if c != "problem"], F.col("_reason").alias("reason")))
     return accepted, rejected
 
 

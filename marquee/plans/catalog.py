@@ -122,7 +122,7 @@ def catalogue_gaps(films: DataFrame, film_genres: DataFrame, genres: DataFrame,
     return flags.where(F.col("no_director") | F.col("no_genre") | F.col("no_details"))
 
 
-def person_duplicate_candidates(persons: DataFrame) -> DataFrame:
+def person_duplicate_links(persons: DataFrame) -> DataFrame:
     """Person records that repeat a folded local name and birthday, each linked to its group's first record.
 
     A group of records with the same trimmed, lower-cased ``name_local`` and
@@ -225,14 +225,21 @@ def film_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
 DEFAULT_SEARCH_TEXT = "k"
 
 
-def search_by_title_job(spark: SparkSession, source_dir: str, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
-    cards = _cards_from(TableStore(spark, source_dir))
-    return search_by_title(cards, text)
+def _search_from_sql(spark: SparkSession, source_dir: str, function: str, text: str | None) -> DataFrame:
+    """Register the cards view and the search functions, then call one with a bound text."""
+    _cards_from(TableStore(spark, source_dir)).createOrReplaceTempView("film_cards")
+    register_search_functions(spark)
+    return spark.sql(f"SELECT * FROM {function}(CAST(:text AS STRING))", args={"text": text})
 
 
-def search_all_fields_job(spark: SparkSession, source_dir: str, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
-    cards = _cards_from(TableStore(spark, source_dir))
-    return search_all_fields(cards, text)
+def search_by_title_job(spark: SparkSession, source_dir: str, text: str | None = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Search titles; ``search_by_title(text)`` stays callable from SQL afterwards."""
+    return _search_from_sql(spark, source_dir, "search_by_title", text)
+
+
+def search_all_fields_job(spark: SparkSession, source_dir: str, text: str | None = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Search all displayed fields; ``search_all_fields(text)`` stays callable from SQL afterwards."""
+    return _search_from_sql(spark, source_dir, "search_all_fields", text)
 
 
 def film_genre_lists_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,8 +258,8 @@ def catalogue_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
                           s.read("persons"), s.read("details"))
 
 
-def person_duplicate_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return person_duplicate_candidates(TableStore(spark, source_dir).read("persons"))
+def person_duplicate_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return person_duplicate_links(TableStore(spark, source_dir).read("persons"))
 
 
 def director_gross_job(spark: SparkSession, source_dir: str) -> DataFrame:

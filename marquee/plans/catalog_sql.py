@@ -49,7 +49,7 @@ WHERE i.film_id NOT IN (SELECT film_id FROM d) OR i.film_id NOT IN (SELECT film_
    OR i.film_id NOT IN (SELECT film_id FROM details WHERE film_id IS NOT NULL)
 """
 
-PERSON_DUPLICATE_CANDIDATES = """
+PERSON_DUPLICATE_LINKS = """
 WITH k AS (
   SELECT id, person_id, lower(trim(name_local)) AS n, birthday FROM persons
   WHERE name_local IS NOT NULL AND birthday IS NOT NULL),

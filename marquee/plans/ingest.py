@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.calendar import weekday_name
-from marquee.functions.text import prefixed_key
+from marquee.functions.text import prefixed_key, strip
 from marquee.operators import derive
 from marquee.operators.keys import MAX_KEY_NUMBER, assign_ids, max_id
 from marquee.operators.materialize import checkpoint
@@ -190,9 +190,9 @@ def load_batch(store: TableStore, table: str, accepted: DataFrame, rejected: Dat
     if strict and not rejected.isEmpty():
         raise RejectedRecordsError(f"{table}: batch holds rejected records")
     store.write_batch(f"{table}_rejected", rejected)
-    written = store.write_batch(table, accepted)
-    store.append(table, written)
-    return written
+    # Numbering left the accepted rows in a checkpoint: they can be written and read again as they are.
+    store.append(table, accepted)
+    return accepted
 
 
 # ---------------------------------------------------------------------------
@@ -220,8 +220,13 @@ def merge_revenue_corrections(stored: DataFrame, corrections: DataFrame, now: dt
 
 
 def country_spelling_corrections(revenue: DataFrame) -> DataFrame:
-    """Corrections that normalise country spellings (trimmed, upper case) of every report."""
-    return revenue.select("id", F.upper(F.trim("country")).alias("country"))
+    """Corrections for reports whose country is not trimmed and in upper case, or whose weekday is out of date.
+
+    Only these reports are joined to the stored ones; the rest need no change.
+    """
+    country = F.upper(strip("country"))
+    stale = ~F.col("day_of_week").eqNullSafe(weekday_name("date"))
+    return revenue.where(~F.col("country").eqNullSafe(country) | stale).select("id", country.alias("country"))
 
 
 def film_key_mapping(films: DataFrame) -> DataFrame:

@@ -19,8 +19,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from marquee.functions.calendar import monday_week, report_date, season, season_order, weekday_name
+from marquee.functions.text import trim_fold
 from marquee.operators.keys import assign_ids
 from marquee.sources.tables import TableStore
 
@@ -51,16 +53,23 @@ def monthly_periods(revenue: DataFrame) -> DataFrame:
             .agg(F.max("gross_up_to_date").alias("cur"), F.sum("gross_profit").alias("total")))
 
 
+def _by_month() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+
+
+def _month_gross(cur: Column, total: Column, prev: Column) -> Column:
+    """A month's revenue from its highest counter, its summed revenue and the counter before."""
+    return (F.when(prev.isNull(), cur)
+            .when(cur > prev, cur - prev)
+            .when(cur < prev, total)
+            .otherwise(F.lit(0))).cast("long")
+
+
 def monthly_from_periods(periods: DataFrame) -> DataFrame:
     """Monthly revenue from per-month counters (see :func:`monthly_gross`)."""
-    w = Window.partitionBy(*SERIES).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
-    with_prev = periods.withColumn("_prev", F.lag("cur").over(w))
-    cur, total, prev = F.col("cur"), F.col("total"), F.col("_prev")
-    gross = (F.when(prev.isNull(), cur)
-             .when(cur > prev, cur - prev)
-             .when(cur < prev, total)
-             .otherwise(F.lit(0)))
-    return with_prev.select(*SERIES, *PERIOD, gross.cast("long").alias("monthly_gross"))
+    with_prev = periods.withColumn("_prev", F.lag("cur").over(_by_month()))
+    return with_prev.select(*SERIES, *PERIOD,
+                            _month_gross(F.col("cur"), F.col("total"), F.col("_prev")).alias("monthly_gross"))
 
 
 def monthly_gross(revenue: DataFrame) -> DataFrame:
@@ -238,7 +247,7 @@ def country_spelling_variants(revenue: DataFrame) -> DataFrame:
     """Country spellings that differ only by case or surrounding white space."""
     spellings = (revenue.groupBy(F.col("country").alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("reports"))
-                 .withColumn("folded", F.lower(F.trim("spelling"))))
+                 .withColumn("folded", trim_fold("spelling")))
     w = Window.partitionBy("folded")
     return (spellings.withColumn("_n", F.count(F.lit(1)).over(w))
             .where((F.col("_n") > 1) & F.col("spelling").isNotNull())
@@ -248,19 +257,33 @@ def country_spelling_variants(revenue: DataFrame) -> DataFrame:
 def monthly_gross_late_months(revenue: DataFrame, cutoff: dt.datetime | Column) -> DataFrame:
     """Monthly figures that change because reports were created at or after ``cutoff``.
 
-    Only series with a late report can change, so both versions are computed
-    over those series alone (a semi-join prunes the rest before aggregating).
+    One scan and one aggregate hold each month's counters twice, over the early
+    reports and over all; one window then gives both previous counters. A month
+    without early reports has no early version, so the early previous counter
+    is that of the latest month before that has one.
     """
     cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp_ntz")
-    late = F.col("created_at").isNotNull() & (F.col("created_at") >= cut)
-    touched = revenue.where(late).select(*SERIES).distinct()
-    scoped = revenue.join(touched, SERIES, "left_semi")
-    before = monthly_gross(scoped.where(~late)).withColumnRenamed("monthly_gross", "before_gross")
-    after = monthly_gross(scoped).withColumnRenamed("monthly_gross", "after_gross")
-    keys = SERIES + PERIOD
-    return (before.join(after, keys, "full_outer")
-            .where(~F.col("before_gross").eqNullSafe(F.col("after_gross")))
-            .select(*keys, "before_gross", "after_gross"))
+    early = F.coalesce(F.col("created_at") < cut, F.lit(True))
+    d = report_date("year", "week")
+    months = (revenue
+              .select(*SERIES, F.year(d).alias("year"), F.month(d).alias("month"),
+                      "gross_profit", "gross_up_to_date", early.alias("_early"))
+              .groupBy(*SERIES, *PERIOD)
+              .agg(F.max("gross_up_to_date").alias("cur"), F.sum("gross_profit").alias("total"),
+                   F.max("_early").alias("_early"),
+                   F.max(F.when(F.col("_early"), F.col("gross_up_to_date"))).alias("_early_cur"),
+                   F.sum(F.when(F.col("_early"), F.col("gross_profit"))).alias("_early_total")))
+    w = _by_month()
+    seen = F.when(F.col("_early"), F.struct("_early_cur"))
+    both = months.withColumns({
+        "_prev": F.lag("cur").over(w),
+        "_early_prev": F.last(seen, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))["_early_cur"],
+    })
+    before = F.when(F.col("_early"), _month_gross(F.col("_early_cur"), F.col("_early_total"), F.col("_early_prev")))
+    after = _month_gross(F.col("cur"), F.col("total"), F.col("_prev"))
+    return (both.select(*SERIES, *PERIOD, "_early", before.alias("before_gross"), after.alias("after_gross"))
+            .where(~F.col("_early") | ~F.col("before_gross").eqNullSafe(F.col("after_gross")))
+            .drop("_early"))
 
 
 def assign_revenue_ids(revenue: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def work_dir(spark: SparkSession) -> str:
 
     Taken from the session's ``spark.checkpoint.dir`` (the cluster's shared
     folder). When the session has none, the SparkContext's checkpoint folder is
-    used, and failing that the SQL warehouse folder.
+    used. Failing that, a local session works below its SQL warehouse folder; on
+    a cluster, where that may be a folder of one machine, this raises an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -46,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a unique child folder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marquee_work"
     sc.setCheckpointDir(fallback)
     return fallback

@@ -36,6 +36,11 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written at its path (any other failure is real)."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class TableStore:
     """A folder of named Parquet tables with declared schemas."""
 
@@ -53,8 +58,10 @@ class TableStore:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if is_missing(error):
+                return False
+            raise
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Scan a table with its declared schema (filters and projections push down)."""
@@ -75,11 +82,11 @@ class TableStore:
         return self.read_or_empty(name) if name in schemas.OPTIONAL_TABLES else self.read(name)
 
     def _writer(self, df: DataFrame, name: str, mode: str):
-        writer = df.write.mode(mode)
         parts = schemas.PARTITION_COLUMNS.get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        return writer
+        if not parts:
+            return df.write.mode(mode)
+        # Rows of a partition meet in few tasks, so it gets few files; large partitions are split again.
+        return df.hint("rebalance", *[F.col(c) for c in parts]).write.mode(mode).partitionBy(*parts)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; the frame is conformed to the table's schema first."""

@@ -1,13 +1,15 @@
 """The awards load run continuously as export files arrive.
 
-Each micro-batch of export rows is first kept in a ``received`` table (one
-folder per batch id, overwritten on replay, so a retried batch is stored once).
-A person's nomination needs its title row and its person row, which may arrive
-in different batches, so the load looks at every received row that shares a
-category with the new batch: pairing needs the same category, so rows of other
-categories cannot gain a partner from this batch. The load itself is the batch
-load (categories first, then nominations), whose anti-joins against the stored
-tables make replays and restarts append nothing twice.
+The cleaned rows of each micro-batch are first kept in a ``received`` table, in
+buckets by category and, within them, one folder per batch id, which a replay
+overwrites; a batch's rejected rows have such a folder too. A person's nomination
+needs its title row and its person row, which may arrive in different batches, so
+the load looks at every received row that shares a category with the new batch:
+pairing needs the same category, so rows of other categories cannot gain a partner
+from this batch. Only the buckets of these categories are read, not the whole
+history. The load itself is the batch load (categories first, then nominations),
+whose anti-joins against the stored tables make replays and restarts append
+nothing twice.
 """
 
 from __future__ import annotations
@@ -15,41 +17,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas
 from marquee.functions.text import fold
 from marquee.operators.keys import max_id
 from marquee.operators.materialize import checkpoint
-from marquee.plans.awards import LOAD_TARGETS, TRIPLE, clean_awards, ingest_awards, load_cleaned
+from marquee.plans.awards import LOAD_TARGETS, STAGING_COLUMNS, TRIPLE, clean_awards, ingest_awards, load_cleaned
 from marquee.session import new_run_dir
-from marquee.sources.tables import TableStore, conform_to_schema
+from marquee.sources.awards_export import stream_awards_export
+from marquee.sources.tables import TableStore
 from marquee.streaming.monthly import single_file_glob
 
 
-def _triple_keys(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select(*[fold(c).alias(f"_t{i}") for i, c in enumerate(TRIPLE)]).distinct()
+TRIPLE_KEYS = [f"_t{i}" for i in range(len(TRIPLE))]
+DEFAULT_BUCKETS = 256
 
 
 class AwardsLoadSink:
-    """foreachBatch target: store the batch, then load the rows it can affect."""
+    """foreachBatch target: store the batch, then load the rows it can affect.
 
-    def __init__(self, store: TableStore, compat: bool = False, reference: TableStore | None = None):
+    ``buckets`` divides the received rows by category; keep it for the life of a store.
+    """
+
+    def __init__(self, store: TableStore, compat: bool = False, reference: TableStore | None = None,
+                 buckets: int = DEFAULT_BUCKETS):
         self.store = store
         self.compat = compat
         self.reference = reference
+        self.buckets = buckets
         self.received_path = f"{store.root}/awards_received"
 
+    def received(self, buckets: list[int]) -> DataFrame:
+        """Cleaned rows received so far in the given buckets; other buckets are not read."""
+        return self.store.spark.read.parquet(self.received_path).where(F.col("bucket").isin(buckets))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.store.spark
-        batch.write.mode("overwrite").parquet(f"{self.received_path}/batch={batch_id}")
-        accepted_new, rejected = ingest_awards(spark.read.parquet(f"{self.received_path}/batch={batch_id}"))
-        self.store.write_batch("awards_staging_rejected", rejected)
-        touched = checkpoint(_triple_keys(clean_awards(accepted_new)))
-        received = conform_to_schema(spark.read.parquet(self.received_path), schemas.AWARDS_EXPORT)
-        accepted_all, _ = ingest_awards(received)
-        cleaned = clean_awards(accepted_all)
-        keys = [f"_t{i}" for i in range(len(TRIPLE))]
-        scoped = (cleaned.select("*", *[fold(c).alias(k) for c, k in zip(TRIPLE, keys)])
-                  .join(touched, keys, "left_semi").drop(*keys))
+        accepted, rejected = ingest_awards(checkpoint(batch))
+        rejected.write.mode("overwrite").parquet(f"{self.store.root}/awards_rejected/batch={batch_id}")
+        folded = [fold(c).alias(k) for c, k in zip(TRIPLE, TRIPLE_KEYS)]
+        new = checkpoint(clean_awards(accepted).select("*", *folded)
+                         .withColumn("bucket", F.pmod(F.xxhash64(*TRIPLE_KEYS), F.lit(self.buckets)).cast("int")))
+        # At most one number per bucket comes back.
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        (new.withColumn("batch", F.lit(batch_id)).hint("rebalance", F.col("bucket"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(self.received_path))
+        scoped = (self.received(touched)
+                  .join(new.select(*TRIPLE_KEYS).distinct(), TRIPLE_KEYS, "left_semi")
+                  .select(*STAGING_COLUMNS))
         load_cleaned(self.store, checkpoint(scoped), self.compat, self.reference)
 
 
@@ -57,12 +72,7 @@ def start_awards_stream(store: TableStore, source: str, checkpoint_dir: str, fmt
                         files_per_trigger: int | None = None, available_now: bool = True,
                         compat: bool = False, reference: TableStore | None = None):
     """Start the streaming load of export files at ``source`` into ``store``; returns the query."""
-    reader = store.spark.readStream.schema(schemas.AWARDS_EXPORT)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if fmt == "csv":
-        reader = reader.options(header="true", escape='"', multiLine="true")
-    stream = reader.format(fmt).load(source)
+    stream = stream_awards_export(store.spark, source, fmt, files_per_trigger)
     writer = (stream.writeStream.foreachBatch(AwardsLoadSink(store, compat, reference))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:

@@ -28,6 +28,7 @@ from marquee.functions.calendar import report_date
 from marquee.operators.materialize import checkpoint
 from marquee.plans.revenue import MONTHLY_COLUMNS, SERIES, monthly_from_periods, monthly_gross
 from marquee.session import new_run_dir
+from marquee.sources.tables import is_missing
 
 DEFAULT_BUCKETS = 64
 PERIOD_KEY = SERIES + ["year", "month"]
@@ -59,8 +60,10 @@ class MonthlyGrossSink:
     def _read_or_none(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         changed = checkpoint(updates.withColumn("bucket", _bucket(self.buckets)))

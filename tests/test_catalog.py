@@ -1,6 +1,7 @@
 import pytest
 
 from marquee import schemas
+from marquee.functions.text import trim_fold
 from marquee.plans import catalog as cat
 from marquee.plans import catalog_sql as sql
 from marquee.sources.tables import conform_to_schema
@@ -80,10 +81,23 @@ def test_duplicate_persons_link_to_group_head(spark):
          (4, "pp00000004", "Анна Ли", None), (5, "pp00000005", None, day), (6, "pp00000006", "Анна Ли", other),
          (8, "pp00000008", "Bo Ek", other)],
         "id long, person_id string, name_local string, birthday date"), schemas.PERSONS)
-    got = sorted(tuple(r) for r in cat.person_duplicate_candidates(persons).collect())
+    got = sorted(tuple(r) for r in cat.person_duplicate_links(persons).collect())
     assert got == [(3, 7, "pp00000003", "pp00000007"), (3, 9, "pp00000003", "pp00000009")]
 
 
+def test_search_jobs_leave_functions_for_sql(spark, sf001):
+    for job, function in [(cat.search_by_title_job, "search_by_title"), (cat.search_all_fields_job, "search_all_fields")]:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {function}")
+        found = job(spark, sf001, "a")
+        assert found.count() == spark.sql(f"SELECT * FROM {function}('a')").count() > 0
+        assert job(spark, sf001, None).count() == 0
+
+
+def test_tabs_and_line_breaks_are_white_space(spark):
+    got = spark.createDataFrame([("\tusa\r\n",), (" USA ",)], "c string").select(trim_fold("c")).distinct().collect()
+    assert [r[0] for r in got] == ["usa"]
+
+
 CASES = [
     ("film_cards", cat.film_cards_job, sql.FILM_CARDS),
     ("search_by_title", cat.search_by_title_job, sql.SEARCH_BY_TITLE),
@@ -91,7 +105,7 @@ CASES = [
     ("film_genre_lists", cat.film_genre_lists_job, sql.FILM_GENRE_LISTS),
     ("film_director_lists", cat.film_director_lists_job, sql.FILM_DIRECTOR_LISTS),
     ("catalogue_gaps", cat.catalogue_gaps_job, sql.CATALOGUE_GAPS),
-    ("person_duplicate_candidates", cat.person_duplicate_candidates_job, sql.PERSON_DUPLICATE_CANDIDATES),
+    ("person_duplicate_links", cat.person_duplicate_links_job, sql.PERSON_DUPLICATE_LINKS),
     ("director_gross", cat.director_gross_job, sql.DIRECTOR_GROSS),
     ("collection_gross", cat.collection_gross_job, sql.COLLECTION_GROSS),
     ("genre_seasonal_gross", cat.genre_seasonal_gross_job, sql.GENRE_SEASONAL_GROSS),

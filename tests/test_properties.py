@@ -69,8 +69,8 @@ def test_duplicate_persons_match_brute_force(spark, people):
     for members in groups.values():
         head = min(members)
         expected |= {(head[0], m[0], head[1], m[1]) for m in members if m != head}
-    from marquee.plans.catalog import person_duplicate_candidates
+    from marquee.plans.catalog import person_duplicate_links
 
-    got = [tuple(r) for r in person_duplicate_candidates(df).collect()]
+    got = [tuple(r) for r in person_duplicate_links(df).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected

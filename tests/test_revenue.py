@@ -111,3 +111,20 @@ def test_monthly_plan_scans_revenue_once_without_python(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_late_months_turn_the_early_report_into_the_full_one(spark):
+    # Invented reports. A: a late report lowers nothing but raises January and so changes February;
+    # B: only late reports; C: only early ones.
+    early, late = dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)
+    rows = [("A", 2021, 2, 10, 10, early), ("A", 2021, 6, 15, 25, None), ("A", 2021, 3, 9, 19, late),
+            ("A", 2021, 15, 5, 20, early), ("B", 2021, 2, 7, 7, late), ("C", 2021, 2, 3, 3, early)]
+    revenue = spark.createDataFrame(
+        [(i, film, "UK", *rest) for i, (film, *rest) in enumerate(rows)],
+        "id long, film_id string, country string, year int, week int, gross_profit long, gross_up_to_date long, "
+        "created_at timestamp_ntz")
+    cutoff = dt.datetime(2021, 6, 1)
+    changed = rv.monthly_gross_late_months(revenue, cutoff)
+    got = {(r["film_id"], r["month"]): (r["before_gross"], r["after_gross"]) for r in changed.collect()}
+    assert got == {("A", 1): (10, 19), ("A", 2): (15, 6), ("B", 1): (None, 7)}
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

@@ -2,6 +2,8 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
@@ -10,6 +12,7 @@ from marquee.plans import awards as aw
 from marquee.sources.awards_export import read_awards_export
 from marquee.sources.tables import TableStore
 from marquee.sql import register_views
+from marquee.streaming.awards import AwardsLoadSink, start_awards_stream
 
 HEADER = ",".join(f.name for f in schemas.AWARDS_EXPORT.fields)
 
@@ -26,7 +29,7 @@ def test_read_csv_export_with_declared_schema(spark, tmp_dir):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     raw = read_awards_export(spark, path)
-    assert raw.schema == schemas.AWARDS_EXPORT
+    assert raw.drop("problem").schema == schemas.AWARDS_EXPORT
     rows = raw.orderBy("name").collect()
     assert len(rows) == 2
     assert rows[0]["notes"] == "a note, with a comma\nand a second line"
@@ -37,6 +40,46 @@ def test_read_csv_export_with_declared_schema(spark, tmp_dir):
     assert rejected.first()["reason"] == "invalid_flag:isWinner"
 
 
+def test_csv_values_that_do_not_parse_are_quarantined(spark, tmp_dir):
+    # Made-up export lines, three of them damaged on purpose: a bad year, a bad number, a row cut off.
+    rest = "Best Film,,Ann,,,,,TRUE,TRUE,False,false,True,FALSE,tt0000001,"
+    lines = [HEADER, f"ev1,Sound,Prize,2021,3,,{rest}", f"ev1,Year,Prize,20x1,3,,{rest}",
+             f"ev1,Number,Prize,2021,3,soon,{rest}", "ev1,Cut,Prize,2021"]
+    path = os.path.join(tmp_dir, "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    accepted, rejected = aw.ingest_awards(read_awards_export(spark, path))
+    assert [r["eventName"] for r in accepted.collect()] == ["Sound"]
+    assert {r["eventName"]: r["reason"] for r in rejected.collect()} == {
+        "Year": "bad_type:year", "Number": "bad_type:winAnnouncementTime", "Cut": "malformed_row"}
+
+    store = TableStore(spark, f"{tmp_dir}/store")
+    for name in ["award_categories", "nominations", "details", "credits", "persons"]:
+        store.truncate(name)
+    start_awards_stream(store, f"{tmp_dir}/*.csv", f"{tmp_dir}/ckpt", fmt="csv").awaitTermination()
+    AwardsLoadSink(store)(read_awards_export(spark, path), 0)
+    assert spark.read.parquet(f"{store.root}/awards_rejected").count() == 3
+    assert store.read("award_categories").count() == 1
+
+
+def test_few_files_for_each_year(spark, tmp_dir):
+    reports = spark.range(4000).select("id", (2000 + F.col("id") % 10).cast("int").alias("year")).repartition(16)
+    TableStore(spark, tmp_dir).append("revenue", reports)
+    folders = [os.path.join(tmp_dir, "revenue.parquet", f"year={y}") for y in range(2000, 2010)]
+    assert all(len([f for f in os.listdir(d) if f.endswith(".parquet")]) <= 2 for d in folders)
+
+
+def test_only_a_missing_path_counts_as_an_absent_table(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    assert not store.exists("films")
+    os.makedirs(store.path("films"))
+    # Made-up damage: the file is not Parquet.
+    with open(os.path.join(store.path("films"), "part-0.parquet"), "w", encoding="utf-8") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception):
+        store.exists("films")
+
+
 def test_sql_views_and_functions(spark, sf01):
     register_views(spark, TableStore(spark, sf01), as_of=dt.date(2024, 6, 30))
     seasons = [r[0] for r in spark.sql("SELECT season FROM seasonal_gross_5_years").collect()]

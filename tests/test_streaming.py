@@ -77,6 +77,12 @@ def test_awards_stream_matches_one_batch_load(spark, sf01, tmp_dir):
     assert ids == list(range(start + 1, start + 1 + len(ids)))
     actual = _nominations_by_category(got, stream_wh.read("award_categories"))
     assert_same_rows(rows_of_spark(actual), rows_of_spark(expected))
+    # A load reads only the buckets of its batch's categories.
+    received = AwardsLoadSink(stream_wh)
+    one = received.received([spark.read.parquet(received.received_path).first()["bucket"]])
+    paths = [r[0] for r in one.select(F.input_file_name()).distinct().collect()]
+    assert len({p.split("bucket=")[1].split("/")[0] for p in paths}) == 1
+    assert "PartitionFilters: [bucket" in one._jdf.queryExecution().toString().replace("isnotnull(bucket#", "bucket#")
     # Replaying the last batch appends nothing.
     replay = [f"{inbox}/{f}" for f in sorted(os.listdir(inbox)) if f.startswith("a-")]
     AwardsLoadSink(stream_wh)(spark.read.schema(raw.schema).parquet(*replay), 1)
