@@ -7,19 +7,19 @@ report uses a self-join where the plan uses a window).
 """
 
 # Tuesday of the Sunday-first week: first Sunday on or after 1 January, plus 7*(week-1)+2 days.
-_REPORT_DATE = ("(make_date(year, 1, 1) + CAST((7 - dayofweek(make_date(year, 1, 1))) % 7 AS INTEGER)"
-                " + CAST(7 * (week - 1) + 2 AS INTEGER))")
+REPORT_DATE = ("(make_date(year, 1, 1) + CAST((7 - dayofweek(make_date(year, 1, 1))) % 7 AS INTEGER)"
+               " + CAST(7 * (week - 1) + 2 AS INTEGER))")
 
 REVENUE_REPORT_DATES = f"""
-SELECT id, {_REPORT_DATE} AS report_date,
-       CAST(year({_REPORT_DATE}) AS INTEGER) AS period_year,
-       CAST(month({_REPORT_DATE}) AS INTEGER) AS period_month
+SELECT id, {REPORT_DATE} AS report_date,
+       CAST(year({REPORT_DATE}) AS INTEGER) AS period_year,
+       CAST(month({REPORT_DATE}) AS INTEGER) AS period_month
 FROM revenue
 """
 
 MONTHLY_GROSS = f"""
 WITH r AS (
-  SELECT film_id, country, gross_profit, gross_up_to_date, {_REPORT_DATE} AS d FROM revenue
+  SELECT film_id, country, gross_profit, gross_up_to_date, {REPORT_DATE} AS d FROM revenue
 ), p AS (
   SELECT film_id, country, year(d) AS year, month(d) AS month,
          max(gross_up_to_date) AS cur, sum(gross_profit) AS total
@@ -36,7 +36,7 @@ FROM l
 MONTHLY_GROSS_COMPAT = f"""
 WITH r AS (
   SELECT film_id, country, year, gross_profit, gross_up_to_date,
-         CASE WHEN week BETWEEN 1 AND 53 THEN month({_REPORT_DATE}) END AS month
+         CASE WHEN week BETWEEN 1 AND 53 THEN month({REPORT_DATE}) END AS month
   FROM revenue
 ), g AS (
   SELECT film_id, country, month, min(year) AS year,
