@@ -19,12 +19,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import awards, catalog, ingest, market, planning, quality, revenue
+from marquee.plans import (awards, catalog, deliveries, ingest, market, planning, quality, reference_loads, revenue,
+                           upkeep)
 from marquee.session import RECOMMENDED_CONF
 from marquee.streaming import awards as awards_stream
 from marquee.streaming import monthly as monthly_stream
 
-JOB_MODULES = [revenue, catalog, awards, ingest, quality, market, planning, monthly_stream, awards_stream]
+JOB_MODULES = [revenue, catalog, awards, ingest, deliveries, reference_loads, upkeep, quality, market, planning,
+               monthly_stream, awards_stream]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -34,15 +34,15 @@ def first_failure(checks: list[tuple[Column, str]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for cond, name in checks])
 
 
-def _missing(cols: list[str]) -> list[tuple[Column, str]]:
+def missing(cols: list[str]) -> list[tuple[Column, str]]:
     return [(F.col(c).isNull(), f"missing:{c}") for c in cols]
 
 
-def _too_long(limits: dict[str, int]) -> list[tuple[Column, str]]:
+def too_long(limits: dict[str, int]) -> list[tuple[Column, str]]:
     return [(F.length(c) > n, f"too_long:{c}") for c, n in limits.items()]
 
 
-def _later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: DataFrame | None = None) -> DataFrame:
+def later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Flag ``_repeat`` on rows whose key is held by a row with a smaller ``order_col`` or by a ``stored`` row.
 
     The smallest value per key is a partial/final aggregate joined back on the
@@ -64,7 +64,7 @@ def _later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: Dat
             .drop(*names, "_first", "_stored"))
 
 
-def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_rejected(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows without a failure, rows with their failure ``reason``).
 
     With ``materialize`` the checked rows are written once to a reliable
@@ -82,8 +82,8 @@ def _split(df: DataFrame, reason: Column, materialize: bool = False) -> tuple[Da
     return accepted, rejected
 
 
-def _number(accepted: DataFrame, stored: DataFrame | None, prefix: str | None = None,
-            key_col: str | None = None) -> DataFrame:
+def number_records(accepted: DataFrame, stored: DataFrame | None, prefix: str | None = None,
+                   key_col: str | None = None) -> DataFrame:
     """Ids that continue from the largest stored one, and string keys where the table has them."""
     # Only string keys have a fixed number of digits; plain ids go on.
     numbered = assign_ids(accepted, ["source_id"], start=max_id(stored), limit=MAX_KEY_NUMBER if prefix else None)
@@ -92,10 +92,17 @@ def _number(accepted: DataFrame, stored: DataFrame | None, prefix: str | None =
     return numbered
 
 
-def _film_natural_key() -> list[Column]:
+def film_natural_key() -> list[Column]:
     return [F.lower("original_name"), F.col("year"), F.col("runtime_min")]
 
 
+def film_failure() -> Column:
+    """The rule a film record breaks on its own, or NULL."""
+    return first_failure(missing(["original_name", "year", "country", "runtime_min"])
+                         + [(~F.col("year").between(_YEAR_LO, _YEAR_HI), "year_out_of_range")]
+                         + too_long({"name": 120, "original_name": 120, "country": 100}))
+
+
 def prepare_films(batch: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate a batch of film records: (accepted with new keys, rejected with reason).
 
@@ -103,35 +110,41 @@ def prepare_films(batch: DataFrame, stored: DataFrame | None = None) -> tuple[Da
     ids continue from theirs, and a natural key that they hold is a repeat.
     """
     films = derive.fill_film_name(batch).withColumnRenamed("id", "source_id")
-    checks = (_missing(["original_name", "year", "country", "runtime_min"])
-              + [(~F.col("year").between(_YEAR_LO, _YEAR_HI), "year_out_of_range")]
-              + _too_long({"name": 120, "original_name": 120, "country": 100}))
-    valid, rejected = _split(films, first_failure(checks))
-    flagged = _later_repeats(valid, _film_natural_key(), "source_id", stored)
-    unique, repeats = _split(flagged.drop("film_id"),
-                             F.when(F.col("_repeat"), F.lit("duplicate_natural_key")), materialize=True)
-    accepted = _number(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["films"], "film_id")
+    valid, rejected = split_rejected(films, film_failure())
+    flagged = later_repeats(valid, film_natural_key(), "source_id", stored)
+    unique, repeats = split_rejected(flagged.drop("film_id"),
+                                     F.when(F.col("_repeat"), F.lit("duplicate_natural_key")), materialize=True)
+    accepted = number_records(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["films"], "film_id")
     cols = ["source_id", "id", "film_id", "name", "original_name", "year", "country", "runtime_min"]
     rejected = rejected.drop("film_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
 
 
+def person_natural_key() -> list[Column]:
+    return [F.lower("name_local"), F.col("birthday")]
+
+
+def person_failure() -> Column:
+    """The rule a person record breaks on its own, or NULL."""
+    return first_failure(missing(["name_local", "name_eng"])
+                         + too_long({"name_local": 120, "name_eng": 120, "birth_place": 160, "imdb_reference": 10}))
+
+
 def prepare_persons(batch: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate a batch of person records; a NULL birthday never makes a repeat."""
     persons = batch.withColumnRenamed("id", "source_id")
-    checks = (_missing(["name_local", "name_eng"])
-              + _too_long({"name_local": 120, "name_eng": 120, "birth_place": 160, "imdb_reference": 10}))
-    valid, rejected = _split(persons, first_failure(checks))
-    flagged = _later_repeats(valid, [F.lower("name_local"), F.col("birthday")], "source_id", stored)
-    unique, repeats = _split(flagged.drop("person_id"),
-                             F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")), materialize=True)
-    accepted = _number(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["persons"], "person_id")
+    valid, rejected = split_rejected(persons, person_failure())
+    flagged = later_repeats(valid, person_natural_key(), "source_id", stored)
+    unique, repeats = split_rejected(flagged.drop("person_id"),
+                                     F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")), materialize=True)
+    accepted = number_records(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["persons"], "person_id")
     cols = ["source_id", "id", "person_id", "name_local", "name_eng", "birthday", "birth_place", "imdb_reference"]
     rejected = rejected.drop("person_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
 
 
-def _known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
+def with_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
+    """``flag`` is true where ``col`` names a key of ``parent``, else NULL."""
     keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct() \
         .withColumn(flag, F.lit(True))
     return df.join(keys, col, "left")
@@ -141,13 +154,13 @@ def prepare_credits(batch: DataFrame, films: DataFrame, persons: DataFrame,
                     stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate credits: both references must name stored films and people; repeats are legal."""
     credits = batch.withColumnRenamed("id", "source_id")
-    credits = _known(credits, "film_id", films, "film_id", "_film_ok")
-    credits = _known(credits, "person_id", persons, "person_id", "_person_ok")
-    checks = (_missing(["film_id", "person_id"])
+    credits = with_known(credits, "film_id", films, "film_id", "_film_ok")
+    credits = with_known(credits, "person_id", persons, "person_id", "_person_ok")
+    checks = (missing(["film_id", "person_id"])
               + [(F.col("_film_ok").isNull(), "unknown_film"), (F.col("_person_ok").isNull(), "unknown_person")]
-              + _too_long({"role_in_team": 120, "role_in_film": 150}))
-    accepted, rejected = _split(credits, first_failure(checks))
-    accepted = _number(accepted.drop("_film_ok", "_person_ok"), stored)
+              + too_long({"role_in_team": 120, "role_in_film": 150}))
+    accepted, rejected = split_rejected(credits, first_failure(checks))
+    accepted = number_records(accepted.drop("_film_ok", "_person_ok"), stored)
     cols = ["source_id", "id", "film_id", "person_id", "role_in_team", "role_in_film"]
     return accepted.select(*cols), rejected.drop("_film_ok", "_person_ok")
 
@@ -158,20 +171,24 @@ _NON_NEGATIVE = ["week", "gross_profit", "gross_up_to_date", "screens", "viewers
 
 
 def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime,
-                    stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Derive weekday, missing year and week and audit times; validate; number in incoming order."""
+                    stored: DataFrame | None = None, keep_times: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Derive weekday, missing year and week and audit times; validate; number in incoming order.
+
+    With ``keep_times`` the reports keep the audit times they come with.
+    """
     reports = derive.apply_defaults(batch, "revenue").withColumnRenamed("id", "source_id")
     reports = derive.with_day_of_week(reports)
     reports = derive.fill_week(derive.fill_year(reports, now), now)
-    reports = derive.stamp_insert(reports, now)
-    reports = _known(reports, "film_id", films, "film_id", "_film_ok")
-    checks = (_missing(["film_id", "country", "gross_profit", "gross_up_to_date"])
+    if not keep_times:
+        reports = derive.stamp_insert(reports, now)
+    reports = with_known(reports, "film_id", films, "film_id", "_film_ok")
+    checks = (missing(["film_id", "country", "gross_profit", "gross_up_to_date"])
               + [(F.col("_film_ok").isNull(), "unknown_film"),
                  (~F.col("year").between(_YEAR_LO, _YEAR_HI), "year_out_of_range")]
               + [(F.col(c) < 0, f"negative:{c}") for c in _NON_NEGATIVE]
-              + _too_long({"currency": 3}))
-    accepted, rejected = _split(reports, first_failure(checks))
-    accepted = _number(accepted.drop("_film_ok"), stored)
+              + too_long({"currency": 3}))
+    accepted, rejected = split_rejected(reports, first_failure(checks))
+    accepted = number_records(accepted.drop("_film_ok"), stored)
     return accepted.select(*REVENUE_OUTPUT), rejected.drop("_film_ok")
 
 
@@ -367,7 +384,7 @@ def film_dedupe_cascade_job(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, df in children.items():
         wh.overwrite(name, cascade_film_keys(df, mapping))
     # By record, not by film_id: repeats may share one.
-    wh.overwrite("films", _later_repeats(films, _film_natural_key(), "id").where(~F.col("_repeat")).drop("_repeat"))
+    wh.overwrite("films", later_repeats(films, film_natural_key(), "id").where(~F.col("_repeat")).drop("_repeat"))
     return report
 
 
