@@ -236,6 +236,17 @@ def merge_revenue_corrections(stored: DataFrame, corrections: DataFrame, now: dt
     return derive.stamp_update(updated, compared, now).select(*stored.columns)
 
 
+def correct_reports(store: TableStore, corrections: DataFrame, now: dt.datetime) -> None:
+    """Apply corrections to the stored reports; only years that hold a corrected report are read and rewritten."""
+    if "year" in corrections.columns:
+        raise ValueError("a correction cannot move a report to another year")
+    stored = store.read("revenue")
+    # Declared years span 255 values, so this list stays small.
+    years = [r["year"] for r in stored.join(corrections, "id", "left_semi").select("year").distinct().collect()]
+    of_years = F.coalesce(F.col("year").isin([y for y in years if y is not None]), F.lit(None in years))
+    store.overwrite_partitions("revenue", checkpoint(merge_revenue_corrections(stored.where(of_years), corrections, now)))
+
+
 def country_spelling_corrections(revenue: DataFrame) -> DataFrame:
     """Corrections for reports whose country is not trimmed and in upper case, or whose weekday is out of date.
 
@@ -364,9 +375,8 @@ def revenue_reports_ingest_job(spark: SparkSession, source_dir: str) -> DataFram
 def revenue_corrections_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalise country spellings in place and return the rewritten revenue table."""
     src, wh = TableStore(spark, source_dir), TableStore(spark, new_run_dir(spark, "revenue_corrections"))
-    stored = src.read("revenue")
-    merged = merge_revenue_corrections(stored, country_spelling_corrections(stored), _now())
-    wh.overwrite("revenue", merged)
+    wh.copy_from(src, "revenue")
+    correct_reports(wh, country_spelling_corrections(src.read("revenue")), _now())
     return wh.read("revenue")
 
 

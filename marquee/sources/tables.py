@@ -104,6 +104,11 @@ class TableStore:
         writer = self._writer(conform_to_schema(df, schema), name, "overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name))
 
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace only the partitions that ``df`` has rows of; like :meth:`overwrite`, not from a lazy read of them."""
+        writer = self._writer(conform_to_schema(df, self.schema(name)), name, "overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a result table of any schema and return a frame that reads it back."""
         df.write.mode(mode).parquet(self.path(name))

@@ -10,9 +10,10 @@ month and the month after it. The plan:
   revise any month however late it is, so state is one row per month.
 * ``foreachBatch`` merges the changed months into a ``periods`` table and
   recomputes the monthly figures of the affected series. Both tables are
-  partitioned by a hash bucket of (film, country); a batch rewrites only the
-  buckets it touches (dynamic partition overwrite), from a checkpointed merge,
-  so it never overwrites files it is reading.
+  partitioned by a hash bucket of (film, country); a batch reads and rewrites only
+  the buckets it touches (dynamic partition overwrite), from a checkpointed merge,
+  so it never overwrites files it is reading. A large bucket is shared by several
+  tasks, so the work of a batch is not limited to one task per bucket.
 * Replaying a batch after a failure applies the same absolute values again, so
   the result never double-counts.
 """
@@ -67,19 +68,20 @@ class MonthlyGrossSink:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         changed = checkpoint(updates.withColumn("bucket", _bucket(self.buckets)))
-        touched = changed.select("bucket").distinct()
+        # At most one number per bucket comes back.
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
         stored = self._read_or_none(self.periods_path)
         if stored is None:
             merged = changed
         else:
-            kept = (stored.join(touched, "bucket", "left_semi")
+            kept = (stored.where(F.col("bucket").isin(touched))
                     .join(changed.select(*PERIOD_KEY), PERIOD_KEY, "left_anti"))
             merged = kept.unionByName(changed)
-        merged = checkpoint(merged.repartition("bucket"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = checkpoint(merged)
+        (merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.periods_path))
         monthly = monthly_from_periods(merged).withColumn("bucket", _bucket(self.buckets))
-        (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (monthly.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.result_path))
 
     def result(self) -> DataFrame:

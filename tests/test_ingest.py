@@ -152,6 +152,30 @@ def test_corrections_move_updated_at_only_on_change(spark):
     assert got == {1: ("UK", "Thursday", now), 2: ("USA", "Friday", stamp), 3: ("USA", None, now)}
 
 
+def test_corrections_rewrite_only_their_years(spark, tmp_dir):
+    stamp, now = dt.datetime(2020, 1, 1), dt.datetime(2024, 1, 1)
+    wh = TableStore(spark, tmp_dir)
+    wh.append("revenue", spark.createDataFrame(
+        [(1, "UK", 2020, stamp), (2, "USA", 2021, stamp), (3, " usa\t", 2021, stamp), (4, "peru", None, stamp)],
+        "id long, country string, year int, updated_at timestamp_ntz"))
+
+    def files():
+        return {r[0] for r in wh.read("revenue").select(F.input_file_name()).distinct().collect()}
+
+    before = files()
+    ing.correct_reports(wh, ing.country_spelling_corrections(wh.read("revenue")), now)
+    got = {r["id"]: (r["country"], r["updated_at"]) for r in wh.read("revenue").collect()}
+    assert got == {1: ("UK", stamp), 2: ("USA", stamp), 3: ("USA", now), 4: ("PERU", now)}
+    assert [f.split("/")[-2] for f in before & files()] == ["year=2020"]
+
+
+def test_merged_films_go_by_record_even_with_a_shared_key(spark, tmp_dir):
+    # Invented films: the second repeats the first and has its film_id too.
+    films = _films(spark, [(1, None, "Noon", 2021, "Peru", 88), (2, None, "noon", 2021, "Peru", 88)])
+    flagged = ing.later_repeats(films.withColumn("film_id", F.lit("ff1")), ing.film_natural_key(), "id")
+    assert {r["id"]: r["_repeat"] for r in flagged.collect()} == {1: False, 2: True}
+
+
 def test_cascade_and_guard(spark):
     films = _films(spark, [(1, None, "Noon", 2021, "Peru", 88), (2, None, "noon", 2021, "Peru", 88),
                            (3, None, "Old", 1800, "Peru", 88), (4, None, "Older", 1700, "Peru", 88)]) \
