@@ -149,12 +149,19 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
-def test_tables_are_not_symbols(spark):
-    # Made-up texts: a table, and words with symbols stuck to them.
-    table = "\n".join(" | ".join(f"cell{row}x{column}" for column in range(6)) for row in range(12))
+def test_bars_are_symbols(spark):
+    # Made-up texts: words with bars strewn between them, words with symbols stuck to them, and plain words.
+    bars = " | ".join(f"word{number}" for number in range(60))
     noise = " ".join(f"word{number}$$$" for number in range(60))
-    rows = spark.createDataFrame([(1, table), (2, noise)], "doc_id long, text string")
-    assert [row.doc_id for row in quality_rules.keep_good(rows).collect()] == [1]
+    rows = spark.createDataFrame([(1, bars), (2, noise), (3, prose(1, 60))], "doc_id long, text string")
+    assert [row.doc_id for row in quality_rules.keep_good(rows).collect()] == [3]
+
+
+def test_symbol_rule_agrees_with_labels(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
+    kept = quality_rules.keep_good(docs, rules=["symbol_heavy"])
+    assert kept.where("quality = 1").count() == docs.where("quality = 1").count()
+    assert kept.where("quality = 0 AND text LIKE '% | % | % | %'").count() == 0
 
 
 def _tokenizer():
