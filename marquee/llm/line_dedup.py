@@ -1,7 +1,8 @@
 """Boilerplate lines by their frequency within a site.
 
-A line that stands on a large share of a host's pages, such as a menu or a footer, is boilerplate
-there and is dropped; the same line on another host may stay.
+A line that recurs on a host's pages, such as a menu or a footer, is boilerplate there and is dropped;
+the same line on another host may stay. The share of pages that makes a line boilerplate is low, since
+menus and ads often belong to one section of a site.
 
 1. Pages are cut into lines of text. Each distinct line of a page counts once, by host and digest;
    Spark adds these counts up within each task first, so a host with a third of all pages is no
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RATIO = 0.3
+RATIO = 0.05
 LEAST_PAGES = 3
 _BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|br|tr|td|th|table|nav|article|section|header|footer|title|head|body|html|blockquote|pre)\b[^>]*|!doctype[^>]*)>"
 _UNSEEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->"

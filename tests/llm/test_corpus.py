@@ -264,6 +264,14 @@ def test_site_boilerplate(spark):
     assert line_dedup.without_boilerplate(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_boilerplate_of_one_section(spark):
+    # Made-up pages: ten sections with a menu each, an ad on every tenth page, and a sentence that two pages share.
+    page = "<ul><li>Menu {0}</li></ul><div>Buy now {1}</div><p>Text {2}</p><p>Shared {3}</p>"
+    rows = [(i, f"https://a.example/{i // 6}/{i}", page.format(i // 6, i % 10, i, i // 2)) for i in range(60)]
+    kept = {r.row.page_id: r.kept for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert kept == {i: [f"Text {i}", f"Shared {i // 2}"] for i in range(60)}
+
+
 def test_crc_of_tokens_is_that_of_zlib(docs):
     row = packing.pack_documents(docs).select("ids", F.crc32("ids").alias("crc")).first()
     assert row.crc == zlib.crc32(bytes(row.ids))
