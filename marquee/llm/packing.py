@@ -73,13 +73,14 @@ class Packer:
             self._wait(number, position, length - position)
         for tier in reversed(self.tiers):
             while self.waiting[tier]:
-                pieces, gap = [], tier
-                while gap and (found := self._next(tier)):
+                pieces, gap, found = [], tier, self.waiting[tier].popleft()
+                while found:
                     number, position, left = found
                     taken = min(left, gap)
                     pieces.append((number, position, taken, tier - gap))
                     self._wait(number, position + taken, left - taken)
                     gap -= taken
+                    found = self._next(tier) if gap else None
                 if gap:
                     return out, [piece[:3] for piece in pieces]
                 sequence, _, _, window = self._open(tier)
