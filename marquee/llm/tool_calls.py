@@ -9,11 +9,11 @@ becomes one JSON object with sorted keys and no spaces.
 All steps are DataFrame operations and Spark SQL functions.
 
 Defined results: of several calls, or results, with one identifier in a conversation, the one of the
-smallest turn (then text) counts; a call without a result has a null result; a result without a call is
-reported by `orphan_results`; calls in a circle, and those that wait for one, have a null level and the
+smallest turn (then text) counts; a call without a result has a null result; a result without a call, as
+also one with a null conversation or identifier, is reported by `orphan_results` and has a row of its own in `link_all`; calls in a circle, and those that wait for one, have a null level and the
 error `circular`; needed calls that do not exist are ignored for the order and give the error `missing call`;
 arguments that are null or no JSON object give `no object`; an unknown tool gives `unknown tool`;
-rows with a null conversation or identifier are left out; empty tables give empty results. Columns other than the
+calls with a null conversation or identifier are left out; empty tables give empty results. Columns other than the
 named ones play no part.
 """
 
@@ -115,3 +115,11 @@ def _quoted(column: str) -> Column:
 def orphan_results(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Results whose call does not exist."""
     return results.join(calls.select(*KEY).distinct(), KEY, "left_anti")
+
+
+def link_all(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The rows of `link_calls`, and one for each result without a call, with its own turn and the error `no call`."""
+    text = F.concat(F.lit('{"arguments":null,"id":'), _quoted("call_id"), F.lit(',"name":null,"result":'), _quoted("result"), F.lit("}"))
+    orphans = orphan_results(calls, results).select(
+        *KEY, F.lit(None).cast("int").alias("level"), "turn", F.lit(None).cast("string").alias("tool"), F.array(F.lit("no call")).alias("errors"), text.alias("json"))
+    return link_calls(calls, results, schemas).unionByName(orphans)

@@ -47,3 +47,12 @@ def test_calls_are_linked_ordered_and_validated(spark, schemas):
 def test_empty_tables(spark, schemas):
     none = tool_calls.link_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), schemas)
     assert none.count() == 0
+
+
+def test_results_without_a_call_have_rows(spark, schemas):
+    calls = spark.createDataFrame([(1, 1, "a", "find", '{"query":"x"}', [], 9)], CALLS)
+    results = spark.createDataFrame([(1, 2, "a", "found"), (1, 3, "b", 'no "call"'), (2, 1, "a", "other"), (1, 4, None, "no id")], RESULTS)
+    found = {(r.conv_id, r.call_id): r for r in tool_calls.link_all(calls, results, schemas).collect()}
+    assert {k: (r.level, r.turn, r.tool, r.errors) for k, r in found.items()} == {
+        (1, "a"): (0, 1, "find", []), (1, "b"): (None, 3, None, ["no call"]), (2, "a"): (None, 1, None, ["no call"]), (1, None): (None, 4, None, ["no call"])}
+    assert found[1, "b"].json == '{"arguments":null,"id":"b","name":null,"result":"no \\"call\\""}'
