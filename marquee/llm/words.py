@@ -92,7 +92,7 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     out = np.zeros(len(words), dtype=np.uint64)
     for shift in range(size):
         out *= np.uint64(_STEP)
-        out[: len(words) - shift] += words[shift:]
+        out[: max(len(words) - shift, 0)] += words[shift:]
     return mix(out)
 
 
