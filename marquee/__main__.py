@@ -19,13 +19,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (awards, catalog, deliveries, ingest, market, planning, quality, reference_loads, revenue,
+from marquee.plans import (awards, catalog, deliveries, identity, ingest, market, planning, quality, reference_loads, related, revenue, search,
                            upkeep)
 from marquee.session import RECOMMENDED_CONF
 from marquee.streaming import awards as awards_stream
 from marquee.streaming import monthly as monthly_stream
 
-JOB_MODULES = [revenue, catalog, awards, ingest, deliveries, reference_loads, upkeep, quality, market, planning,
+JOB_MODULES = [revenue, catalog, awards, ingest, deliveries, reference_loads, upkeep, quality, market, planning, related, search, identity,
                monthly_stream, awards_stream]
 
 

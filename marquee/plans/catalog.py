@@ -206,14 +206,15 @@ def register_search_functions(spark: SparkSession, cards_view: str = "film_cards
 # Jobs over the delivered tables.
 
 
-def _cards_from(store: TableStore) -> DataFrame:
+def film_cards_from(store: TableStore) -> DataFrame:
+    """The cards of the tables in `store`."""
     return film_cards(store.read("films"), store.read("film_genres"), store.read("genres"),
                       store.read("credits"), store.read("persons"))
 
 
 def film_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the cards, write them as a table, and register the ``film_cards`` view over it."""
-    cards = _cards_from(TableStore(spark, source_dir))
+    cards = film_cards_from(TableStore(spark, source_dir))
     out = TableStore(spark, new_run_dir(spark, "film_cards"))
     written = out.write("film_cards", cards)
     written.createOrReplaceTempView("film_cards")
@@ -227,7 +228,7 @@ DEFAULT_SEARCH_TEXT = "k"
 
 def _search_from_sql(spark: SparkSession, source_dir: str, function: str, text: str | None) -> DataFrame:
     """Register the cards view and the search functions, then call one with a bound text."""
-    _cards_from(TableStore(spark, source_dir)).createOrReplaceTempView("film_cards")
+    film_cards_from(TableStore(spark, source_dir)).createOrReplaceTempView("film_cards")
     register_search_functions(spark)
     return spark.sql(f"SELECT * FROM {function}(CAST(:text AS STRING))", args={"text": text})
 
