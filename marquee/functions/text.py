@@ -34,6 +34,12 @@ def trim_fold(c: Column | str) -> Column:
     return F.lower(strip(c))
 
 
+def null_safe(c: Column | str) -> Column:
+    """A text that is equal for equal values and for two NULLs, to join and group by."""
+    value = _col(c).cast("string")
+    return F.when(value.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), value))
+
+
 def flag_value(c: Column | str) -> Column:
     """A yes/no text flag as boolean.
 

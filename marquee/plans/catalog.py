@@ -91,6 +91,14 @@ def search_by_title(cards: DataFrame, text: str | None) -> DataFrame:
     return cards.where(matches("name", p) | matches("original_name", p))
 
 
+def cards_by_title(films: DataFrame, film_genres: DataFrame, genres: DataFrame, credits: DataFrame, persons: DataFrame,
+                   text: str | None) -> DataFrame:
+    """The cards that :func:`search_by_title` finds; genre and director lists are built for these films only."""
+    found = search_by_title(first_by_id(films, "film_id", ["id", "name", "original_name", "year", "country", "runtime_min"]), text)
+    hits = found.select("film_id")
+    return film_cards(found, film_genres.join(hits, "film_id", "left_semi"), genres, credits.join(hits, "film_id", "left_semi"), persons)
+
+
 def search_all_fields(cards: DataFrame, text: str | None) -> DataFrame:
     """Cards where any displayed field (all but ``film_id``) contains ``text``."""
     _check_text(text)
@@ -226,21 +234,23 @@ def film_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
 DEFAULT_SEARCH_TEXT = "k"
 
 
-def _search_from_sql(spark: SparkSession, source_dir: str, function: str, text: str | None) -> DataFrame:
-    """Register the cards view and the search functions, then call one with a bound text."""
+def _register_search(spark: SparkSession, source_dir: str) -> None:
+    """Register the cards view and the search functions."""
     film_cards_from(TableStore(spark, source_dir)).createOrReplaceTempView("film_cards")
     register_search_functions(spark)
-    return spark.sql(f"SELECT * FROM {function}(CAST(:text AS STRING))", args={"text": text})
 
 
 def search_by_title_job(spark: SparkSession, source_dir: str, text: str | None = DEFAULT_SEARCH_TEXT) -> DataFrame:
     """Search titles; ``search_by_title(text)`` stays callable from SQL afterwards."""
-    return _search_from_sql(spark, source_dir, "search_by_title", text)
+    _register_search(spark, source_dir)
+    s = TableStore(spark, source_dir)
+    return cards_by_title(s.read("films"), s.read("film_genres"), s.read("genres"), s.read("credits"), s.read("persons"), text)
 
 
 def search_all_fields_job(spark: SparkSession, source_dir: str, text: str | None = DEFAULT_SEARCH_TEXT) -> DataFrame:
     """Search all displayed fields; ``search_all_fields(text)`` stays callable from SQL afterwards."""
-    return _search_from_sql(spark, source_dir, "search_all_fields", text)
+    _register_search(spark, source_dir)
+    return spark.sql("SELECT * FROM search_all_fields(CAST(:text AS STRING))", args={"text": text})
 
 
 def film_genre_lists_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ FILM_LINKS = {"film_genres": "genre_links", "credits": "credits", "film_collecti
 MONTHLY_REPORT = "monthly_gross"
 
 
-def _numbered(deliveries: list[DataFrame]) -> DataFrame:
+def numbered_deliveries(deliveries: list[DataFrame]) -> DataFrame:
     """The rows that each delivery stored, with the delivery's number from 1."""
     return reduce(DataFrame.unionByName, [d.withColumn("delivery", F.lit(n)) for n, d in enumerate(deliveries, 1)])
 
@@ -70,7 +70,7 @@ def load_links(store: TableStore, table: str, links: DataFrame, keys: DataFrame,
 
 def load_catalogue(store: TableStore, deliveries: list[DataFrame], links: dict[str, DataFrame]) -> DataFrame:
     """Load film deliveries, then the links of the last one; one row per stored film with its links."""
-    films = _numbered([load_films(store, batch) for batch in deliveries])
+    films = numbered_deliveries([load_films(store, batch) for batch in deliveries])
     sound = derive.fill_film_name(deliveries[-1]).where(ingest.film_failure().isNull())
     keys = checkpoint(stored_keys(sound, store.read("films"), ingest.film_natural_key(), "film_id"))
     for table, column in FILM_LINKS.items():
@@ -91,7 +91,7 @@ def load_people(store: TableStore, deliveries: list[DataFrame], credits: DataFra
                         ingest.person_natural_key(), "person_id")
             .join(own, "id", "left").withColumn("_stored", F.coalesce("_stored", "_own")))
     counts = load_links(store, "credits", credits, keys, "person_id")
-    return (_numbered(loaded).join(counts, "person_id", "left")
+    return (numbered_deliveries(loaded).join(counts, "person_id", "left")
             .select("source_id", "delivery", "id", "person_id", F.coalesce("_links", F.lit(0)).alias("credits")))
 
 
@@ -111,7 +111,7 @@ def load_reports(store: TableStore, deliveries: list[DataFrame], films: DataFram
         accepted, rejected = ingest.prepare_revenue(batch, films, now, store.read_or_empty("revenue"), keep_times=True)
         loaded.append(ingest.load_batch(store, "revenue", accepted, rejected))
         refresh_monthly_report(store, loaded[-1])
-    return _numbered(loaded).select("source_id", "delivery", "id", *SERIES, "year", "week", "date", "day_of_week",
+    return numbered_deliveries(loaded).select("source_id", "delivery", "id", *SERIES, "year", "week", "date", "day_of_week",
                                     "gross_profit", "gross_up_to_date", "created_at", "updated_at")
 
 

@@ -62,3 +62,65 @@ SELECT id AS source_id, delivery, row_number() OVER (ORDER BY delivery, id) AS i
        dayname(date) AS day_of_week, gross_profit, gross_up_to_date, created_at, updated_at
 FROM s
 """
+
+FILM_FACTS_DELIVERIES_LOAD = """
+WITH a AS (SELECT unnest(['0+', '6+', '12+', '16+', '18+']) AS age),
+m AS (SELECT unnest(['G', 'PG', 'PG-13', 'R', 'NC-17', 'NR']) AS mpaa),
+o AS (SELECT DISTINCT film_id FROM films WHERE year < 2020
+), v AS (
+  SELECT film_id, lower(imdb_reference) AS ref, film_id IN (SELECT film_id FROM o WHERE film_id IS NOT NULL) AS early
+  FROM details LEFT JOIN a ON lower(age) = lower(age_rating) LEFT JOIN m ON lower(mpaa) = lower(mpaa_rating)
+  WHERE film_id IN (SELECT film_id FROM films WHERE film_id IS NOT NULL)
+    AND (age_rating IS NULL OR age IS NOT NULL) AND (mpaa_rating IS NULL OR mpaa IS NOT NULL)
+    AND coalesce(budget, 0) >= 0 AND coalesce(length(studio), 0) <= 150 AND coalesce(length(budget_currency), 0) <= 3
+    AND coalesce(length(imdb_reference), 0) <= 10
+), d AS (
+  SELECT film_id, CASE WHEN early THEN 1 ELSE 2 END AS delivery FROM v
+  QUALIFY ref IS NULL OR row_number() OVER (PARTITION BY ref ORDER BY early DESC, film_id) = 1
+), g AS (
+  SELECT 'genres' AS t, id, CAST(id AS VARCHAR) AS k, name, id IN (SELECT genre_id FROM film_genres JOIN o USING (film_id)) AS early
+  FROM genres WHERE coalesce(length(name), 0) <= 100
+  UNION ALL
+  SELECT 'collections', id, collection_id, name, collection_id IN (SELECT collection_id FROM film_collections JOIN o USING (film_id))
+  FROM collections WHERE length(name) <= 255
+), s AS (
+  SELECT *, CASE WHEN early THEN 1 ELSE 2 END AS delivery, row_number() OVER (PARTITION BY t ORDER BY early DESC, id) AS new
+  FROM g WHERE early OR NOT EXISTS (SELECT 1 FROM g e WHERE e.early AND e.t = g.t AND e.name IS NOT DISTINCT FROM g.name)
+), own AS (SELECT t, k, arg_min(new, id) AS new FROM s GROUP BY t, k
+), named AS (SELECT t, name, min(new) AS new FROM s GROUP BY t, name
+), firsts AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY t, k ORDER BY id) = 1
+), keys AS (
+  SELECT f.t, f.k, coalesce(own.new, named.new) AS new
+  FROM firsts f LEFT JOIN own ON own.t = f.t AND own.k = f.k LEFT JOIN named ON named.t = f.t AND named.name IS NOT DISTINCT FROM f.name
+), l AS (
+  SELECT 'genres' AS t, CAST(genre_id AS VARCHAR) AS k, film_id FROM film_genres UNION ALL SELECT 'collections', collection_id, film_id FROM film_collections
+), n AS (SELECT t, new, count(*) AS links FROM l JOIN keys USING (t, k) WHERE film_id IN (SELECT film_id FROM films WHERE film_id IS NOT NULL) GROUP BY t, new)
+SELECT 'details' AS table_name, film_id AS source_key, delivery, film_id AS record_key, CAST(NULL AS BIGINT) AS links FROM d
+UNION ALL
+SELECT t, CAST(id AS VARCHAR), delivery, CASE t WHEN 'genres' THEN CAST(new AS VARCHAR) ELSE 'cc' || lpad(CAST(new AS VARCHAR), 8, '0') END, coalesce(links, 0)
+FROM s LEFT JOIN n USING (t, new)
+"""
+
+AWARDS_ARCHIVE_DELIVERIES_LOAD = """
+WITH o AS (SELECT DISTINCT award_id FROM nominations WHERE year < 2020
+), c AS (
+  SELECT id, event_id, event_id IN (SELECT award_id FROM o WHERE award_id IS NOT NULL) AS early, lower(event_name) AS e,
+         coalesce('=' || lower(event_award_name), '') AS a, lower(coalesce(category, event_award_name)) AS c
+  FROM award_categories
+  WHERE length(event_name) <= 255 AND length(coalesce(category, event_award_name)) <= 255 AND coalesce(length(event_award_name), 0) <= 255
+), u AS (SELECT e, a, c, row_number() OVER (ORDER BY NOT bool_or(early), coalesce(min(id) FILTER (early), min(id))) AS new FROM c GROUP BY e, a, c
+), k AS (SELECT event_id AS award_id, 'ee' || lpad(CAST(new AS VARCHAR), 8, '0') AS award
+         FROM (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY id) = 1) JOIN u USING (e, a, c)
+), n AS (
+  SELECT n.id AS source_id, film_id, year, award, lower(award_result) AS r, person_id, year < 2020 AS early
+  FROM nominations n JOIN k USING (award_id)
+  WHERE film_id IN (SELECT film_id FROM films WHERE film_id IS NOT NULL)
+    AND (person_id IS NULL OR person_id IN (SELECT person_id FROM persons WHERE person_id IS NOT NULL))
+    AND year BETWEEN 1901 AND 2155 AND (award_result IS NULL OR lower(award_result) IN ('nominee', 'winner'))
+), s AS (
+  SELECT * FROM n QUALIFY person_id IS NULL OR row_number() OVER (PARTITION BY film_id, year, award, person_id ORDER BY source_id) = 1
+), i AS (SELECT *, row_number() OVER (ORDER BY early DESC, source_id) AS id FROM s)
+SELECT source_id, CASE WHEN early THEN 1 ELSE 2 END AS delivery, id, 'ec' || lpad(CAST(id AS VARCHAR), 8, '0') AS nomination_id,
+       film_id, year, award AS award_id, upper(r[1]) || r[2:] AS award_result, person_id
+FROM i
+"""

@@ -86,3 +86,24 @@ WHERE NOT EXISTS (SELECT 1 FROM film_collections c WHERE c.collection_id = p.col
 UNION ALL SELECT 'award_categories', id, event_id, event_name FROM award_categories p
 WHERE NOT EXISTS (SELECT 1 FROM nominations n WHERE n.award_id = p.event_id)
 """
+
+
+def _groups(table: str, key: str, texts: list[str], child: str, column: str) -> str:
+    white = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    folded = ", ".join(f"lower(trim({text}, {white}))" for text in texts)
+    present = " AND ".join(f"{text} IS NOT NULL" for text in texts)
+    return f"""
+SELECT '{table}' AS table_name, id, CAST({key} AS VARCHAR) AS record_key, CAST(head AS VARCHAR) AS surviving_key,
+       (SELECT count(*) FROM {child} c WHERE c.{column} = g.{key}) AS repointed
+FROM (
+  SELECT *, first_value({key}) OVER (PARTITION BY {folded} ORDER BY id) AS head
+  FROM (SELECT * FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY id) = 1) WHERE {present}
+) g WHERE head <> {key}
+"""
+
+
+GROUP_DEDUPE_CASCADE = " UNION ALL ".join([
+    _groups("genres", "id", ["name"], "film_genres", "genre_id"),
+    _groups("collections", "collection_id", ["name"], "film_collections", "collection_id"),
+    _groups("award_categories", "event_id", ["event_name", "event_award_name", "category"], "nominations", "award_id"),
+])

@@ -5,6 +5,7 @@ import pytest
 from marquee import schemas
 from marquee.plans import deliveries, deliveries_sql, reference_loads, upkeep, upkeep_sql
 from marquee.plans.revenue import monthly_gross
+from marquee.session import new_run_dir
 from marquee.sources.tables import TableStore, conform_to_schema
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -60,7 +61,7 @@ def test_archived_category_without_a_name_takes_the_award(spark):
     accepted, rejected = reference_loads.prepare_categories(categories)
     assert [(r["event_id"], r["category"]) for r in accepted.collect()] == [("ee00000001", "Prize")]
     assert [r["reason"] for r in rejected.collect()] == ["duplicate_category"]
-    kept, dropped = reference_loads.prepare_nominations(nominations, accepted, films, frame(spark, schemas.PERSONS, [], "id"))
+    kept, dropped = reference_loads.prepare_nominations(nominations, reference_loads.award_keys(accepted), films, frame(spark, schemas.PERSONS, [], "id"))
     assert [(r["source_id"], r["award_id"], r["award_result"]) for r in kept.collect()] == [(7, "ee00000001", "Winner")]
     assert [r["reason"] for r in dropped.collect()] == ["unknown_category"]
 
@@ -85,6 +86,9 @@ CASES = [
     ("details_ingest", reference_loads.details_ingest_job, upkeep_sql.DETAILS_INGEST),
     ("film_groups_ingest", reference_loads.film_groups_ingest_job, upkeep_sql.FILM_GROUPS_INGEST),
     ("awards_archive_ingest", reference_loads.awards_archive_ingest_job, upkeep_sql.AWARDS_ARCHIVE_INGEST),
+    ("film_facts_deliveries_load", reference_loads.film_facts_deliveries_load_job, deliveries_sql.FILM_FACTS_DELIVERIES_LOAD),
+    ("awards_archive_deliveries_load", reference_loads.awards_archive_deliveries_load_job, deliveries_sql.AWARDS_ARCHIVE_DELIVERIES_LOAD),
+    ("group_dedupe_cascade", upkeep.group_dedupe_cascade_job, upkeep_sql.GROUP_DEDUPE_CASCADE),
     ("person_dedupe_cascade", upkeep.person_dedupe_cascade_job, upkeep_sql.PERSON_DEDUPE_CASCADE),
     ("unused_records_purge", upkeep.unused_records_purge_job, upkeep_sql.UNUSED_RECORDS_PURGE),
 ]
@@ -96,3 +100,26 @@ def test_against_oracle(spark, data_root, folder, name, job, oracle):
     path = f"{data_root}/{folder}"
     df = job(spark, path)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(path), oracle, df.columns))
+
+
+def test_loading_again_adds_nothing(spark, sf01):
+    src, store = TableStore(spark, sf01), TableStore(spark, new_run_dir(spark, "reload-test"))
+    films, persons = src.read("films"), src.read("persons")
+    groups = {table: src.read(table) for table in reference_loads.GROUPS}
+    links = {table: src.read(table) for table in ("film_genres", "film_collections")}
+    counts = []
+    for _ in range(2):
+        reference_loads.load_details(store, src.read("details"), films)
+        reference_loads.load_groups(store, [groups], links, films)
+        reference_loads.load_archive(store, src.read("award_categories"), src.read("nominations"), films, persons)
+        counts.append([store.read(table).count() for table in ("details", *groups, "award_categories", "nominations")])
+    assert counts[0] == counts[1] and all(counts[0])
+
+
+def test_merging_groups_again_changes_nothing(spark, sf01):
+    merged, again = (TableStore(spark, new_run_dir(spark, "groups-test")) for _ in range(2))
+    source = TableStore(spark, sf01)
+    report = upkeep.merge_groups(source, merged)
+    assert report.count() and upkeep.merge_groups(merged, again).isEmpty()
+    for table in ("film_genres", "film_collections", "nominations"):
+        assert merged.read(table).count() == source.read(table).count()
