@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import (awards, catalog, deliveries, film_counts, identity, ingest, market, planning, quality, reference_loads,
                            related, revenue, search, series, upkeep)
 from marquee.session import RECOMMENDED_CONF
+from marquee.streaming import award_pairs
 from marquee.streaming import awards as awards_stream
 from marquee.streaming import monthly as monthly_stream
 
 JOB_MODULES = [revenue, catalog, awards, ingest, deliveries, reference_loads, upkeep, quality, market, planning, related, search, identity,
-               series, film_counts,
-               monthly_stream, awards_stream]
+               series, film_counts, monthly_stream, awards_stream, award_pairs]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

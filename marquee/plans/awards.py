@@ -151,7 +151,7 @@ def win_or_not(flag: Column | str) -> Column:
     return F.when(c, F.lit("Winner")).otherwise(F.lit("Nominee"))
 
 
-def _title_refs(details: DataFrame) -> DataFrame:
+def title_refs(details: DataFrame) -> DataFrame:
     return (details.where(F.col("imdb_reference").isNotNull())
             .select(F.col("imdb_reference").alias("const"), "film_id").distinct())
 
@@ -159,7 +159,7 @@ def _title_refs(details: DataFrame) -> DataFrame:
 def film_candidates(keyed: DataFrame, details: DataFrame) -> DataFrame:
     """(film, year, category, result, NULL person) for primary rows naming a known title."""
     primary = keyed.where(F.col("isPrimary") & F.col("category_key").isNotNull() & F.col("year").isNotNull())
-    return (primary.join(_title_refs(details), "const")
+    return (primary.join(title_refs(details), "const")
             .select("film_id", "year", F.col("category_key").alias("award_id"),
                     win_or_not("isWinner").alias("award_result"),
                     F.lit(None).cast("string").alias("person_id"))
@@ -178,7 +178,7 @@ def _title_person_pairs(keyed: DataFrame, details: DataFrame, credits: DataFrame
     """
     titles = (keyed.where(~F.col("isPrimary") & F.col("category_key").isNotNull()
                           & F.col("year").isNotNull() & F.col("isWinner").isNotNull())
-              .join(_title_refs(details), "const")
+              .join(title_refs(details), "const")
               .select("const", "film_id", "year", "category_key", "isWinner").distinct())
     listed_cols = ["category_key", "person_ref", "isWinner"] + (["year"] if match_year else [])
     listed = (keyed.where(F.col("category_key").isNotNull() & F.col("isWinner").isNotNull()
@@ -244,7 +244,7 @@ def unmatched_title_rows(keyed: DataFrame, details: DataFrame, credits: DataFram
                          persons: DataFrame) -> DataFrame:
     """Staged title rows (const 'tt...') that yield no nomination candidate, with the reason."""
     tt = keyed.where(F.col("const").startswith("tt"))
-    known = _title_refs(details).select("const").distinct().withColumn("_known", F.lit(True))
+    known = title_refs(details).select("const").distinct().withColumn("_known", F.lit(True))
     paired = (_title_person_pairs(keyed, details, credits, persons, match_year=True)
               .select("const", "year", "category_key", "isWinner").distinct()
               .withColumn("_paired", F.lit(True)))
@@ -352,6 +352,11 @@ def load_cleaned(store: TableStore, cleaned: DataFrame, compat: bool = False,
     new = (new_film_nominations(keyed, details, stored_nominations, compat)
            .unionByName(new_person_nominations(keyed, details, credits, persons, stored_nominations, compat))
            .distinct())
+    return append_load(store, added, new, stored_nominations)
+
+
+def append_load(store: TableStore, added: DataFrame, new: DataFrame, stored_nominations: DataFrame) -> LoadResult:
+    """Number new nominations, then append new categories and these."""
     # Both numberings ran (and would have raised on overflow) before the first write.
     numbered = number_nominations(new, stored_nominations)
     added_written = store.write_batch("award_categories", added)

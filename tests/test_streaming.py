@@ -1,11 +1,13 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import awards as aw
 from marquee.plans.revenue import monthly_gross
 from marquee.sources.tables import TableStore
 from marquee.streaming.awards import AwardsLoadSink, appended_since, start_awards_stream
+from marquee.streaming.award_pairs import start_award_pairs
 from marquee.streaming.monthly import start_monthly_gross_stream
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -87,3 +89,20 @@ def test_awards_stream_matches_one_batch_load(spark, sf01, tmp_dir):
     replay = [f"{inbox}/{f}" for f in sorted(os.listdir(inbox)) if f.startswith("a-")]
     AwardsLoadSink(stream_wh)(spark.read.schema(raw.schema).parquet(*replay), 1)
     assert appended_since(stream_wh, start).count() == once.count()
+
+
+@pytest.mark.parametrize("first", ["titles", "people"])
+def test_pairs_are_found_in_any_order_and_after_a_restart(spark, sf01, tmp_dir, first):
+    src = TableStore(spark, sf01)
+    raw = src.read("awards_staging")
+    batch_wh, stream_wh = _seed(spark, src, f"{tmp_dir}/batch"), _seed(spark, src, f"{tmp_dir}/stream")
+    expected = _nominations_by_category(aw.load_awards(batch_wh, raw).nominations, batch_wh.read("award_categories"))
+    start = stream_wh.read("nominations").agg(F.max("id")).first()[0]
+    is_title = F.coalesce(F.col("const").startswith("tt"), F.lit(False))
+    for rows in (raw.where(is_title), raw.where(~is_title)) if first == "titles" else (raw.where(~is_title), raw.where(is_title)):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/inbox")
+        for query in start_award_pairs(stream_wh, f"{tmp_dir}/inbox", f"{tmp_dir}/state"):
+            query.awaitTermination()
+    actual = _nominations_by_category(appended_since(stream_wh, start), stream_wh.read("award_categories"))
+    assert_same_rows(rows_of_spark(actual), rows_of_spark(expected))
+    assert spark.read.parquet(f"{stream_wh.root}/awards_rejected").count() == aw.ingest_awards(raw)[1].count()
