@@ -3,12 +3,12 @@
 Two texts are linked if the sets of their `size`-word shingles have a Jaccard similarity of
 `percent` / 100 or more. Links are found without comparing all pairs:
 
-1. *Segments.* Each shingle belongs to one of K segments of its text's set, by its hash. Linked sets
-   differ in at most D shingles, which touch at most D segments, so with K > D they have at least
-   K - D segments in common. D follows from the sizes alone; sets are therefore handled by classes of
-   size, each with its neighbour. The hash of a segment is a token that stands for some six shingles
-   at once, so texts that only share a passage hardly ever share one.
-2. *Groups.* All texts with an equal segment join the group of the smallest of them. Any two linked
+1. *Rare shingles.* All texts rank their shingles by one order, rare ones first. A set of n shingles that
+   is linked to another shares n * `percent` / 100 of them or more, so two linked sets always have one of their
+   n - n * `percent` / 100 + 1 rarest in common. Passages that many texts share are frequent, and bring
+   no texts together. How frequent a shingle is, a table of `SLOTS` counts over all texts tells; any
+   such table gives the same links, and a good one fewer comparisons.
+2. *Groups.* All texts with an equal rare shingle join the group of the smallest of them. Any two linked
    texts thus meet in at least one group. A group over `GROUP` texts is split into blocks, and every two
    blocks meet in a task, so no task gets an unbounded group.
 3. *Matrix.* A task sorts a group's texts by similarity into bundles, and stores the union of each
@@ -31,14 +31,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import words as w
 from marquee.session import new_run_dir
 
-SEGMENTS = 1_500_000
-"""About how many segments a task compares, at some 60 bytes each."""
+KEYS = 1_500_000
+"""About how many rare shingles a task compares, at some 60 bytes each."""
+SLOTS = 1 << 21
+_RANGE = 1 << 15
 GROUP = 1000
 BUNDLE = 16
 
@@ -72,62 +75,55 @@ def _digests(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return w.mix((sums[bounds[1:]] - sums[bounds[:-1]]) + np.diff(bounds).astype(np.uint64))
 
 
-def size_classes(percent: int, most: int) -> np.ndarray:
-    """The smallest size of each class; sets two classes apart cannot be linked."""
-    starts = [1]
-    while starts[-1] <= most:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return np.array(starts + [starts[-1] * 100 // percent + 1] * 2)
-
-
-def segments(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment hashes and the text of each.
-
-    A set has segments for the pair of classes it opens and for the pair it closes. Empty segments
-    don't count. A thin set has so many of them that another thin set linked to it might agree in
-    empty ones alone; such sets also send their smallest shingles, of which linked sets share one.
-    """
+def rarest(sets: np.ndarray, bounds: np.ndarray, percent: int, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, of which two linked sets share at least one, and the text of each."""
     sizes = np.diff(bounds)
-    starts = size_classes(percent, int(sizes.max(initial=1)))
-    own = np.searchsorted(starts, sizes, side="right") - 1
-    out, texts = [], []
     text = np.repeat(np.arange(len(sizes)), sizes)
-    thin = np.zeros(len(sizes), dtype=bool)
-    for pair in (own - 1, own):
-        largest = starts[np.minimum(pair + 2, len(starts) - 1)] - 1
-        differ = 2 * largest * (100 - percent) // (100 + percent)
-        count = differ + 1 + differ // 8
-        first = np.cumsum(count) - count
-        segment = first[text] + (sets % count.astype(np.uint64)[text]).astype(np.int64)
-        total = np.zeros(count.sum(), dtype=np.uint64)
-        np.add.at(total, segment, w.mix(sets ^ np.uint64(0x1234567)))
-        filled = np.zeros(len(total), dtype=bool)
-        filled[segment] = True
-        owner = np.repeat(np.arange(len(sizes)), count)
-        empty = count - np.bincount(owner[filled], minlength=len(sizes))
-        thin |= empty >= count - differ
-        place = (np.arange(len(total)) - first[owner]).astype(np.uint64)
-        salt = w.mix(place + (pair + 2).astype(np.uint64)[owner] * np.uint64(1 << 32))
-        out.append(w.mix(total + salt)[filled])
-        texts.append(owner[filled])
-    fewest = sizes + (-percent * sizes) // 100 + 1
-    small = thin[text] & (np.arange(len(sets)) - bounds[:-1][text] < fewest[text])
-    out.append(w.mix(sets[small]))
-    texts.append(text[small])
-    return np.concatenate(out), np.concatenate(texts)
+    order = np.argsort(text * 256 + frequency[sets % np.uint64(SLOTS)], kind="stable")  # equally frequent ones stay sorted by hash
+    enough = sizes + (-percent * sizes) // 100 + 1
+    chosen = order[np.arange(len(sets)) - bounds[:-1][text] < enough[text]]
+    return w.mix(sets[chosen]), text[chosen]
 
 
 def _sets(size: int) -> Callable[[Batches], Batches]:
+    """Size and digest of each text's set, and at the end the task's counts of shingles, in ranges of slots."""
     def sets(batches: Batches) -> Batches:
+        counts = np.zeros(SLOTS, dtype=np.int64)
         for batch, data, offsets in w.slices(batches, "body"):
             found, bounds = shingles(data, offsets, size)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(bounds)), pa.array(_digests(found, bounds).view(np.int64))], ["id", "n", "digest"])
+            counts += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            none = pa.nulls(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(bounds)), pa.array(_digests(found, bounds).view(np.int64)),
+                                              none.cast(pa.int32()), none.cast(pa.binary())], ["id", "n", "digest", "range", "counts"])
+        ranges = np.minimum(counts, 2**16 - 1).astype("<u2").reshape(-1, _RANGE)
+        used = np.flatnonzero(ranges.any(axis=1))
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(used, pa.int32()), pa.array([ranges[n].tobytes() for n in used], pa.binary())],
+                                         ["id", "n", "digest", "range", "counts"])
 
     return sets
 
 
-def _send(size: int, percent: int, parts: int) -> Callable[[Batches], Batches]:
-    """Segments packed by part; a block of texts sends each distinct set once."""
+def _added(batches: Batches) -> Batches:
+    """How frequent the shingles of each slot are, as the number of binary digits of their count."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, counts in zip(batch.column("range").to_pylist(), batch.column("counts")):
+            totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_py(), dtype="<u2").astype(np.int64)
+    digits = [np.frexp(total.astype(np.float64))[1].astype(np.uint8).tobytes() for total in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(digits, pa.binary())], ["range", "digits"])
+
+
+def _frequencies(counts: DataFrame) -> np.ndarray:
+    """The table of all slots, a fixed number of bytes at any size of the input."""
+    table = np.zeros((SLOTS // _RANGE, _RANGE), dtype=np.uint8)
+    for row in counts.repartition("range").mapInArrow(_added, "range int, digits binary").collect():
+        table[row["range"]] = np.frombuffer(row["digits"], dtype=np.uint8)
+    return table.ravel()
+
+
+def _send(size: int, percent: int, parts: int, frequency: Broadcast) -> Callable[[Batches], Batches]:
+    """Rare shingles packed by part; a block of texts sends each distinct set once."""
     def send(batches: Batches) -> Batches:
         for batch, data, offsets in w.slices(batches, "body", 3 * w.SLICE_BYTES // 2):
             found, bounds = shingles(data, offsets, size)
@@ -135,9 +131,9 @@ def _send(size: int, percent: int, parts: int) -> Callable[[Batches], Batches]:
             _, first = np.unique(digests, return_index=True)
             once = np.zeros(len(digests), dtype=bool)
             once[first] = True
-            segment, text = segments(found, bounds, percent)
-            segment, text = segment[once[text]], text[once[text]]
-            part = (segment % np.uint64(parts)).astype(np.int64)
+            key, text = rarest(found, bounds, percent, frequency.value)
+            key, text = key[once[text]], text[once[text]]
+            part = (key % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((text, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             for number in np.flatnonzero(np.diff(cuts)).tolist():
@@ -145,32 +141,32 @@ def _send(size: int, percent: int, parts: int) -> Callable[[Batches], Batches]:
                 texts, counts = np.unique(text[own], return_counts=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number], pa.int32()), pa.array([digests[texts].tobytes()], pa.binary()),
-                    pa.array([counts.astype("<u4").tobytes()], pa.binary()), pa.array([segment[own].tobytes()], pa.binary())], ["part", "digests", "counts", "segments"])
+                    pa.array([counts.astype("<u4").tobytes()], pa.binary()), pa.array([key[own].tobytes()], pa.binary())], ["part", "digests", "counts", "keys"])
 
     return send
 
 
 def _meetings(batches: Batches) -> Batches:
-    """For each set that shares a segment: the smallest set that has it."""
+    """For each set that shares a rare shingle: the smallest set that has it."""
     digests, found = [], []
     for batch in batches:
         for number in range(batch.num_rows):
-            own, counts, segment = (np.frombuffer(batch.column(k)[number].as_py(), dtype=kind) for k, kind in ((1, "<u8"), (2, "<u4"), (3, "<u8")))
+            own, counts, key = (np.frombuffer(batch.column(k)[number].as_py(), dtype=kind) for k, kind in ((1, "<u8"), (2, "<u4"), (3, "<u8")))
             digests.append(np.repeat(own, counts))
-            found.append(segment)
+            found.append(key)
     if not found:
         return
-    segment, digest = np.concatenate(found), np.concatenate(digests)
-    order = np.argsort(segment)
-    segment = segment[order]
-    equal = np.zeros(len(segment) + 1, dtype=bool)
-    np.equal(segment[1:], segment[:-1], out=equal[1:-1])
+    key, digest = np.concatenate(found), np.concatenate(digests)
+    order = np.argsort(key)
+    key = key[order]
+    equal = np.zeros(len(key) + 1, dtype=bool)
+    np.equal(key[1:], key[:-1], out=equal[1:-1])
     inner = equal[:-1] | equal[1:]
-    segment, digest = segment[inner], digest[order[inner]]
-    if not len(segment):
+    key, digest = key[inner], digest[order[inner]]
+    if not len(key):
         return
-    run = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-    head = np.repeat(np.minimum.reduceat(digest, run), np.diff(np.r_[run, len(segment)]))
+    run = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    head = np.repeat(np.minimum.reduceat(digest, run), np.diff(np.r_[run, len(key)]))
     pairs = np.unique(np.stack([digest, head], axis=1)[digest != head], axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy().view(np.int64)), pa.array(pairs[:, 1].copy().view(np.int64))], ["digest", "head"])
 
@@ -298,13 +294,14 @@ def components(edges: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: its id, `n_shingles` and `component_id`, the smallest id that links lead to."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    sets = rows.mapInArrow(_sets(size), "id bigint, n bigint, digest bigint")
-    sets = _written(sets)
-    total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = 1 + int(total * 0.6 * (100 - percent) / 15) // SEGMENTS
+    written = _written(rows.mapInArrow(_sets(size), "id bigint, n bigint, digest bigint, range int, counts binary"))
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(written.where("range IS NOT NULL").select("range", "counts")))
+    sets = written.where("range IS NULL").select("id", "n", "digest")
+    total = sets.agg(F.coalesce(F.sum(F.col("n") * (100 - percent) / 100 + 1), F.lit(0))).first()[0]
+    parts = 1 + int(total) // KEYS
     # One text stands for all with an equal set.
     first = sets.where("id IS NOT NULL AND n > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    meet = _written(rows.where("id IS NOT NULL").select("body").mapInArrow(_send(size, percent, parts), "part int, digests binary, counts binary, segments binary")
+    meet = _written(rows.where("id IS NOT NULL").select("body").mapInArrow(_send(size, percent, parts, frequency), "part int, digests binary, counts binary, keys binary")
             .repartition(parts, "part").mapInArrow(_meetings, "digest bigint, head bigint").distinct())
     members = meet.union(meet.select(F.col("head").alias("digest"), "head").distinct())
     blocks = members.groupBy("head").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
