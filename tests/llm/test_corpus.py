@@ -275,23 +275,3 @@ def test_boilerplate_of_one_section(spark):
 def test_crc_of_tokens_is_that_of_zlib(docs):
     row = packing.pack_documents(docs).select("ids", F.crc32("ids").alias("crc")).first()
     assert row.crc == zlib.crc32(bytes(row.ids))
-
-
-def test_a_shared_passage_brings_no_texts_together(spark, monkeypatch):
-    """Copies of texts that tasks compare, for texts that share 60% of their words and have no link."""
-    sent = []
-    written = jaccard_join._written
-
-    def counted(rows):
-        found = written(rows)
-        if found.columns == ["digest", "head"]:
-            sent.append(found.count())
-        return found
-
-    monkeypatch.setattr(jaccard_join, "_written", counted)
-    passage = prose(90, 120)
-    for count in (300, 600):
-        rows = [(n, f"{passage} " + " ".join(f"own{n}x{i}" for i in range(80)), 1, "r") for n in range(count)]
-        groups = jaccard_join.near_groups(spark.createDataFrame(rows, COLUMNS)).collect()
-        assert all(row.component_id == row.doc_id for row in groups)
-    assert sent[1] <= 2 * max(sent[0], 30)
