@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.session import new_run_dir
 
@@ -53,7 +54,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
             break
         waiting = open_.select("conv_id", F.col("call_id").alias("need")).distinct()
         open_, before, number = open_.join(waiting, ["conv_id", "need"], "left_semi"), left, number + 1
-    rounds = spark.read.schema("conv_id bigint, call_id string, need string, round int").parquet(folder)
+    rounds = spark.read.schema(StructType([*open_.schema.fields, StructField("round", IntegerType())])).parquet(folder)
     return rounds.groupBy(*KEY).agg(F.countDistinct("round").alias("rounds"), F.max("round").alias("last")).select(
         *KEY, F.when((F.col("last") < number) | F.lit(left == 0), F.col("rounds")).cast("int").alias("level"))
 

@@ -56,3 +56,10 @@ def test_results_without_a_call_have_rows(spark, schemas):
     assert {k: (r.level, r.turn, r.tool, r.errors) for k, r in found.items()} == {
         (1, "a"): (0, 1, "find", []), (1, "b"): (None, 3, None, ["no call"]), (2, "a"): (None, 1, None, ["no call"]), (1, None): (None, 4, None, ["no call"])}
     assert found[1, "b"].json == '{"arguments":null,"id":"b","name":null,"result":"no \\"call\\""}'
+
+
+def test_conversations_may_have_text_ids(spark, schemas):
+    columns = CALLS.replace("conv_id bigint", "conv_id string")
+    calls = spark.createDataFrame([("c-1", 1, "a", "find", "{}", [], 9), ("c-1", 2, "b", "find", "{}", ["a"], 9)], columns)
+    results = spark.createDataFrame([("c-1", 3, "a", "found")], RESULTS.replace("conv_id bigint", "conv_id string"))
+    assert sorted((row.conv_id, row.call_id, row.level) for row in tool_calls.link_calls(calls, results, schemas).collect()) == [("c-1", "a", 0), ("c-1", "b", 1)]
