@@ -18,7 +18,7 @@ table gives an empty result. Other columns may have any name; they stay with the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
@@ -29,6 +29,10 @@ def _body(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def _has_repeated_ids(docs: DataFrame, id_col: str) -> bool:
+    return not docs.groupBy(F.col(id_col)).count().where("count > 1").isEmpty()
+
+
 def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per distinct text: digest (SHA-256, lowercase hex), keep_id, group_size."""
     rows = docs.select(F.col(id_col).alias("id"), _body(text_col).alias("body"), F.sha2(_body(text_col), 256).alias("digest"))
@@ -49,8 +53,12 @@ def group_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Every row's id, the id that stays, its group's size and digest, and whether it stays."""
     groups = text_groups(docs, id_col, text_col)
     members = docs.select(F.col(id_col).alias("id"), F.sha2(_body(text_col), 256).alias("digest"))
+    first = F.lit(True)
+    if _has_repeated_ids(docs, id_col):
+        members = members.withColumn("copy", F.row_number().over(Window.partitionBy("id", "digest").orderBy("id")))
+        first = F.col("copy") == 1
     return members.join(groups, "digest").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id").eqNullSafe(F.col("keep_id")) & first).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
 
@@ -59,8 +67,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     groups = text_groups(docs, id_col, text_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(_body(text_col), 256).alias("digest"))
     kept = rows.join(groups, (rows.digest == groups.digest) & rows.id.eqNullSafe(groups.keep_id), "left_semi")
-    repeated = docs.groupBy(F.col(id_col)).count().where("count > 1").limit(1).count()
-    if repeated:
+    if _has_repeated_ids(docs, id_col):
         kept = kept.dropDuplicates(["id", "digest"])
     return kept.select("row.*")
 
