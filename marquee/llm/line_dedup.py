@@ -24,8 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import strip
+
 RATIO = 0.05
 LEAST_PAGES = 3
+SALTS = 32
 _BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|br|tr|td|th|table|nav|article|section|header|footer|title|head|body|html|blockquote|pre)\b[^>]*|!doctype[^>]*)>"
 _UNSEEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->"
 
@@ -36,10 +39,10 @@ def host(url: Column) -> Column:
 
 
 def page_lines(html: Column) -> Column:
-    """The lines of text of a page, by its block elements, without tags and outer spaces."""
+    """The lines of text of a page, by its block elements, without tags and outer white space."""
     seen = F.regexp_replace(F.coalesce(html, F.lit("")), F.lit(_UNSEEN), F.lit("\n"))
     text = F.regexp_replace(F.regexp_replace(seen, F.lit(_BREAKS), F.lit("\n")), F.lit("<[^>]*>"), F.lit(""))
-    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(F.split(text, "\n"), strip), lambda x: x != "")
 
 
 def boilerplate(lines: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -56,7 +59,10 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     rest = [c for c in pages.columns if c != html_col]
     lines = pages.select(F.struct(*rest).alias("row"), host(F.col(url_col)).alias("host"), page_lines(F.col(html_col)).alias("lines"))
     found = boilerplate(lines.select("host", "lines"), ratio, least_pages)
-    return lines.join(found, "host", "left").select(
+    # Pages of a large host are spread over salts, each with a copy of the host's short list.
+    found = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("lines"), F.lit(SALTS)).cast("int")
+    return lines.withColumn("salt", salt).join(found, ["host", "salt"], "left").select(
         "row", "host", "lines",
         F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
             F.filter("lines", lambda x: ~F.array_contains("boilerplate", F.xxhash64(x)))).alias("kept"))

@@ -264,6 +264,18 @@ def test_site_boilerplate(spark):
     assert line_dedup.without_boilerplate(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_lines_of_white_space_are_dropped(spark):
+    rows = [(1, "http://a.example", "<p>One\t</p>\r\n\t\r\n<p>\x0b</p>\r\n<p> Two</p>\r\n")]
+    row = line_dedup.without_boilerplate(spark.createDataFrame(rows, "page_id bigint, url string, html string")).first()
+    assert row.lines == ["One", "Two"]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a", 1, "r"), (2, "a", 1, "r"), (2, "a", 1, "r"), (None, "b", 1, "r"), (None, "b", 1, "r")]
+    found = exact_dedup.group_members(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert sorted((row.doc_id or 0, row.group_size, row.kept) for row in found) == [(0, 2, False), (0, 2, True), (1, 3, False), (2, 3, False), (2, 3, True)]
+
+
 def test_boilerplate_of_one_section(spark):
     # Made-up pages: ten sections with a menu each, an ad on every tenth page, and a sentence that two pages share.
     page = "<ul><li>Menu {0}</li></ul><div>Buy now {1}</div><p>Text {2}</p><p>Shared {3}</p>"
