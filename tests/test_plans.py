@@ -31,7 +31,7 @@ def frames(spark, store):
         "seasonal": rv.seasonal_gross_5_years(rev, dt.date(2024, 6, 30)),
         "drops": rv.gross_counter_drops(rev),
         "duplicates": rv.revenue_duplicate_reports(rev),
-        "cards": cat._cards_from(store),
+        "cards": cat.film_cards_from(store),
         "film_nominations": aw.new_film_nominations(keyed, store.read("details"), store.read("nominations")),
         "person_nominations": aw.new_person_nominations(keyed, store.read("details"), store.read("credits"),
                                                         store.read("persons"), store.read("nominations")),
