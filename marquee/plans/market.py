@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import strip
 from marquee.plans.revenue import SERIES, monthly_gross
 from marquee.sources.tables import TableStore
 
@@ -110,6 +111,28 @@ def opening_week_gross(revenue: DataFrame, days: int = OPENING_DAYS) -> DataFram
                                                 F.col("opening_gross") / F.col("lifetime_gross"))))
 
 
+def market_similarity(revenue: DataFrame) -> DataFrame:
+    """For every two countries with films in common: how alike these films perform in both.
+
+    ``correlation`` is Pearson's, of the logarithms of lifetime gross, over the films that earned anything in
+    both; NULL for fewer than three films or where all earned the same in one country.
+
+    Pairs of countries are made within one film's markets and summed up where they are made, so
+    each task sends on at most one row for every two countries.
+    """
+    gross = (revenue.groupBy("film_id", F.upper(strip("country")).alias("country"))
+             .agg(F.max("gross_up_to_date").alias("gross")).where(F.col("gross") > 0))
+    markets = gross.groupBy("film_id").agg(F.array_sort(F.collect_list(F.struct("country", "gross"))).alias("markets"))
+    pairs = (markets.select("markets", F.posexplode("markets").alias("place", "a"))
+             .select("a", F.explode(F.slice("markets", F.col("place") + 2, F.size("markets"))).alias("b")))
+    a, b = F.col("a.gross"), F.col("b.gross")
+    varied = (F.count("*") >= 3) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = F.try_divide(F.covar_pop(F.ln(a), F.ln(b)), F.stddev_pop(F.ln(a)) * F.stddev_pop(F.ln(b)))
+    alike = F.when(correlation.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)))
+    return (pairs.groupBy(F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b"))
+            .agg(F.count("*").alias("films"), F.sum(a).alias("gross_a"), F.sum(b).alias("gross_b"), F.when(varied, alike).alias("correlation")))
+
+
 def film_top_markets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return film_top_markets(TableStore(spark, source_dir).read("revenue"))
 
@@ -129,3 +152,7 @@ def award_gross_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def opening_week_gross_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return opening_week_gross(TableStore(spark, source_dir).read("revenue"))
+
+
+def market_similarity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market_similarity(TableStore(spark, source_dir).read("revenue"))

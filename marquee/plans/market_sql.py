@@ -64,3 +64,12 @@ SELECT film_id, country, first_date, opening_gross, lifetime_gross,
        CASE WHEN lifetime_gross <> 0 THEN opening_gross / lifetime_gross END AS opening_share
 FROM o
 """
+
+MARKET_SIMILARITY = r"""
+WITH g AS (
+  SELECT film_id, upper(trim(country, E' \t\n\x0b\x0c\r')) AS country, max(gross_up_to_date) AS gross FROM revenue GROUP BY 1, 2 HAVING max(gross_up_to_date) > 0
+)
+SELECT a.country AS country_a, b.country AS country_b, count(*) AS films, CAST(sum(a.gross) AS BIGINT) AS gross_a, CAST(sum(b.gross) AS BIGINT) AS gross_b,
+       CASE WHEN count(*) >= 3 AND min(a.gross) < max(a.gross) AND min(b.gross) < max(b.gross) THEN corr(ln(a.gross), ln(b.gross)) END AS correlation
+FROM g a JOIN g b ON a.film_id = b.film_id AND a.country < b.country GROUP BY 1, 2
+"""

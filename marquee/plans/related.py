@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.sets import subsets
 from marquee.operators.materialize import checkpoint
 from marquee.operators.skew import join_lookup
 from marquee.sources.tables import TableStore
@@ -28,12 +29,6 @@ OPEN = 100
 MOST_BUSY = 8
 
 
-def _subsets(items: Column, kind: str) -> Column:
-    """All subsets of a sorted array, the empty one included."""
-    none = F.array(F.array().cast(f"array<{kind}>"))
-    return F.aggregate(items, none, lambda sets, item: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.array(item)))))
-
-
 def film_profiles(films: DataFrame, credits: DataFrame, film_genres: DataFrame, open_limit: int = OPEN) -> DataFrame:
     """One row per credited film: its people with few films, its busy people and its genres, each sorted."""
     known = films.select("film_id").where(F.col("film_id").isNotNull()).distinct()
@@ -80,9 +75,9 @@ def related_films(films: DataFrame, credits: DataFrame, film_genres: DataFrame,
     by_person = _compared(by_person).withColumn("way", F.explode(F.array(F.struct("film", "other"), F.struct(F.col("other").alias("film"), F.col("film").alias("other")))))
 
     filed = (profiles.where(F.size("busy") > 0)
-             .select("film_id", profile.alias("film"), F.explode(_subsets(F.col("busy"), "string")).alias("people"), "genres")
+             .select("film_id", profile.alias("film"), F.explode(subsets(F.col("busy"), "string")).alias("people"), "genres")
              .where(F.size("people") > 0)
-             .select("film_id", "film", "people", F.explode(_subsets(F.col("genres"), "bigint")).alias("kinds")))
+             .select("film_id", "film", "people", F.explode(subsets(F.col("genres"), "bigint")).alias("kinds")))
     key = ["people", "kinds"]
     first = filed.withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("film_id"))).where(F.col("place") <= most + 1)
     files = (first.groupBy(*key).agg(F.collect_list("film").alias("shown"))

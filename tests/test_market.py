@@ -62,7 +62,18 @@ def test_opening_week_golden(spark):
                    "NIL": (dt.date(2021, 1, 1), 0, 0, None)}
 
 
+def test_market_similarity_golden(spark):
+    # Invented grosses: B earns ten times as much as A with each film; C earns the same with all; D shares no film with A.
+    rows = [(f"f{n}", country, gross) for n, g in enumerate([10, 20, 50]) for country, gross in (("A", g), ("b ", 10 * g), ("C", 7), ("A", 1))]
+    revenue = spark.createDataFrame([*rows, ("f9", "D", 5), ("f9", "B", 0)], "film_id string, country string, gross_up_to_date long")
+    found = {(r.country_a, r.country_b): (r.films, r.gross_a, r.gross_b, r.correlation) for r in mk.market_similarity(revenue).collect()}
+    assert found.keys() == {("A", "B"), ("A", "C"), ("B", "C")}
+    assert found["A", "B"] == (3, 80, 800, pytest.approx(1.0))
+    assert found["A", "C"] == (3, 80, 21, None)
+
+
 CASES = [
+    ("market_similarity", mk.market_similarity_job, sql.MARKET_SIMILARITY),
     ("film_top_markets", mk.film_top_markets_job, sql.FILM_TOP_MARKETS),
     ("country_market_share", mk.country_market_share_job, sql.COUNTRY_MARKET_SHARE),
     ("award_gross_lift", mk.award_gross_lift_job, sql.AWARD_GROSS_LIFT),
