@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
-_POSITION_BITS = 26
-_POSITION = (1 << _POSITION_BITS) - 1
+_POSITION_BITS = 31
 _END = 1 << 40
 
 
@@ -33,36 +33,33 @@ def _words() -> Column:
 
 
 def _windows() -> Column:
-    """The 3-word windows in the order of their hashes: 38 bits of hash, then the position.
+    """The 3-word windows in the order of their hashes: 33 bits of hash, then the position.
 
-    Both share one long, so a plain sort brings equal windows together. The last two
-    entries have fewer words and equal no other.
+    Both share one long, so a plain sort brings windows with equal hashes together.
     """
     return F.sort_array(F.transform("hashes", lambda x, i: F.shiftleft(
         F.xxhash64(x, F.get("hashes", i + 1), F.get("hashes", i + 2)), _POSITION_BITS).bitwiseOR(i.cast("long"))))
 
 
-def _same_window(a: Column, b: Column) -> Column:
-    """Whether two entries of `windows` have equal hashes, then equal words."""
-    at, to = (x.bitwiseAND(F.lit(_POSITION)).cast("int") for x in (a, b))
-    same = F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)
-    for k in range(3):
-        same = same & (F.get("hashes", at + k) == F.get("hashes", to + k))
-    return F.coalesce(same, F.lit(False))
-
-
 def _equal_hashes() -> Column:
-    """The entries of `windows` whose hash equals that of a neighbour."""
+    """The windows whose hash equals that of a neighbour, in the order of their words."""
     def near(x: Column, i: Column) -> Column:
         return F.shiftright(x.bitwiseXOR(F.get("windows", i)), _POSITION_BITS) == 0
 
-    return F.filter("windows", lambda x, i: near(x, i + 1) | near(x, i - 1))
+    def window(x: Column) -> Column:
+        at = x.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).cast("int")
+        return F.struct(*(F.get("hashes", at + k).alias(f"word{k}") for k in range(3)), at.cast("long").alias("at"))
+
+    return F.sort_array(F.transform(F.filter("windows", lambda x, i: near(x, i + 1) | near(x, i - 1)), window))
 
 
 def _repeated() -> Column:
-    """Where the windows start that have the same words as a neighbour in `found`."""
-    same = F.filter("found", lambda x, i: _same_window(x, F.get("found", i + 1)) | _same_window(x, F.get("found", i - 1)))
-    return F.sort_array(F.transform(same, lambda x: x.bitwiseAND(F.lit(_POSITION))))
+    """Where the windows start that have the same three words as a neighbour in `found`."""
+    def same(x: Column, i: Column) -> Column:
+        other = F.get("found", i)
+        return F.coalesce((x["word0"] == other["word0"]) & (x["word1"] == other["word1"]) & (x["word2"] == other["word2"]), F.lit(False))
+
+    return F.sort_array(F.transform(F.filter("found", lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"]))
 
 
 def _covered() -> Column:
@@ -85,11 +82,14 @@ MEASURES: Mapping[str, Sequence[Callable[[], Mapping[str, Column]]]] = {
         lambda: {"found": _equal_hashes()},
         lambda: {"starts": _repeated()},
         lambda: {"n_repeat_words": _covered()}],
+    "n_letter_words": [lambda: {"n_letter_words": F.regexp_count("body", F.lit("\\p{L}[^\\x20\\x09-\\x0D]*")).cast("long")}],
+    "n_cut_lines": [lambda: {"n_cut_lines": F.size(F.filter("lines", lambda x: F.rtrim(x, F.lit(SPACES)).rlike("(\\.\\.\\.|…)$"))).cast("long")}],
 }
 """How to measure the text in `body`: columns to add, step by step. Each step reads those before it.
 
 `n_repeat_words` counts the words in 3-word windows that occur twice or more in the text.
-Words are compared by 64-bit hashes; a text may have up to 2**26 words.
+Words are compared by 64-bit hashes. `n_letter_words` counts words with
+a letter, `n_cut_lines` lines that end in dots.
 """
 
 RULES: Mapping[str, tuple[Sequence[str], Callable[[], Column]]] = {
@@ -98,6 +98,8 @@ RULES: Mapping[str, tuple[Sequence[str], Callable[[], Column]]] = {
     "symbol_heavy": (["words", "n_symbols"], lambda: 10 * F.col("n_symbols") > F.col("n_words")),
     "duplicate_lines": (["n_dup_lines"], lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
     "repetitive": (["words", "n_repeat_words"], lambda: 100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+    "few_letters": (["words", "n_letter_words"], lambda: 10 * F.col("n_letter_words") < 8 * F.col("n_words")),
+    "cut_lines": (["n_dup_lines", "n_cut_lines"], lambda: (F.col("n_lines") > 2) & (10 * F.col("n_cut_lines") > 3 * F.col("n_lines"))),
 }
 """By name: the measures that a rule needs, and when it rejects a text."""
 
@@ -127,12 +129,18 @@ def _judged(rows: DataFrame, order: Sequence[str], failed: Column | None = None)
     return rows
 
 
-def cascade_order(docs: DataFrame, text_col: str = "text", rules: Sequence[str] = tuple(RULES), sample_rows: int = 1000) -> list[str]:
+def first_files(docs: DataFrame, most: int = 4) -> DataFrame:
+    """The rows in the first few files of a Parquet table, to sample it without a look at each file."""
+    files = [unquote(file) for file in docs.inputFiles()[:most]]
+    return docs.sparkSession.read.schema(docs.schema).parquet(*files) if files else docs
+
+
+def cascade_order(docs: DataFrame, text_col: str = "text", rules: Sequence[str] = tuple(RULES), sample_rows: int = 1000, known: Sequence[str] = ()) -> list[str]:
     """Rule names by rejections per second on `sample_rows` rows, best first.
 
-    The rows are those that Spark reads first; they steer the order alone.
+    The rows are those that Spark reads first; they steer the order alone. Measures that are `known` cost a rule nothing.
     """
-    sample = _held(docs.select(text_col), text_col).select("body").limit(sample_rows).persist()
+    sample = _measured(_held(docs.select(text_col), text_col).drop("row").limit(sample_rows), known).persist()
     try:
         sample.count()
         worth = {}
@@ -145,9 +153,9 @@ def cascade_order(docs: DataFrame, text_col: str = "text", rules: Sequence[str]
     return sorted(rules, key=worth.get, reverse=True)
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[str] = tuple(RULES), sample_rows: int = 1000) -> DataFrame:
-    """The rows whose text no rule rejects, unchanged."""
-    order = cascade_order(docs, text_col, rules, sample_rows)
+def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[str] = tuple(RULES), sample_rows: int = 1000, sample: DataFrame | None = None) -> DataFrame:
+    """The rows whose text no rule rejects, unchanged. The order of rules is found on `sample`, or else on `docs`."""
+    order = cascade_order(docs if sample is None else sample, text_col, rules, sample_rows)
     # A filter on a row number is not moved below the cascade, where each rule would be written out many times.
     judged = _judged(_held(docs, text_col), order).withColumn("place", F.monotonically_increasing_id())
     return judged.where("failed IS NULL AND place >= 0").select("row.*")
@@ -157,13 +165,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document.
 
     `base_failed` marks texts under 50 words and those with over half of their words in
-    repeated windows; the cascade judges the others by the remaining rules.
+    repeated windows; the cascade judges the others by the remaining rules, and takes the measures
+    that are not returned only of texts still standing.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     measures = ["words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rest = [name for name in RULES if name not in ("too_short", "repetitive")]
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = _measured(_held(docs, "text"), measures).withColumn("base_failed", base)
-    rows = _judged(rows, cascade_order(docs, rules=rest), F.when(F.col("base_failed"), F.lit("base")))
+    rows = _judged(rows, cascade_order(first_files(docs), rules=rest, known=measures), F.when(F.col("base_failed"), F.lit("base")))
     return rows.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        "base_failed", F.col("failed").isNull().alias("kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import struct
 import zlib
@@ -149,6 +150,28 @@ def test_quality_measures_and_verdicts(docs, texts, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_repeats_with_colliding_hashes(spark, monkeypatch):
+    # Made-up texts of few different words; 4 bits of hash leave many unequal windows with equal hashes.
+    monkeypatch.setattr(quality_rules, "_POSITION_BITS", 60)
+    draw = random.Random(5)
+    texts = {number: [f"w{draw.randrange(9)}" for _ in range(60)] for number in range(60)}
+    rows = spark.createDataFrame([(number, " ".join(own)) for number, own in texts.items()], "doc_id long, text string")
+    for row in quality_rules._measured(quality_rules._held(rows, "text"), ["words", "n_repeat_words"]).collect():
+        own = texts[row.row.doc_id]
+        seen = Counter(tuple(own[i:i + 3]) for i in range(58))
+        assert row.n_repeat_words == len({i + k for i in range(58) if seen[tuple(own[i:i + 3])] > 1 for k in range(3)})
+
+
+def test_rejected_texts_are_not_measured_further(spark):
+    # Made-up texts: too short, digits only, lines that end in dots, and plain words.
+    digits = " ".join(str(number) for number in range(1000, 1060))
+    dots = "\n".join(prose(number, 12) + " ..." for number in range(6))
+    rows = spark.createDataFrame([(1, "few words"), (2, digits), (3, dots), (4, prose(1, 60))], "doc_id long, text string")
+    judged = quality_rules._judged(quality_rules._held(rows, "text"), ["too_short", "few_letters", "cut_lines"])
+    assert [(row.failed, row.n_letter_words is None, row.n_cut_lines is None) for row in judged.orderBy("row.doc_id").collect()] == [
+        ("too_short", True, True), ("few_letters", False, True), ("cut_lines", False, False), (None, False, False)]
+
+
 def test_bars_are_symbols(spark):
     # Made-up texts: words with bars strewn between them, words with symbols stuck to them, and plain words.
     bars = " | ".join(f"word{number}" for number in range(60))
