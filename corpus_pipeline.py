@@ -16,7 +16,8 @@ from marquee.session import new_run_dir
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects texts of symbols, of repeated lines or of repeated words; short clean texts stay."""
-    return quality_rules.keep_good(docs, rules=("odd_word_length", "symbol_heavy", "duplicate_lines", "repetitive"))
+    rules = ("odd_word_length", "symbol_heavy", "duplicate_lines", "repetitive")
+    return quality_rules.keep_good(docs, rules=rules, sample=quality_rules.first_files(docs))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
