@@ -112,6 +112,11 @@ class Packer:
         return out
 
 
+def step_groups(first: int, tier: np.ndarray, window: np.ndarray, tiers: Sequence[int]) -> np.ndarray:
+    """The step group of each window, from the `first` number of its task; no two tiers share one."""
+    return (first + window // (STEP_TOKENS // tier)) * len(tiers) + np.searchsorted(tiers, tier)
+
+
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, tiers: Sequence[int] = TIERS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its sequence, and its tokens.
 
@@ -129,7 +134,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, tiers: Sequen
             data = tokens.astype("<u4").tobytes()
             starts = (bounds[number] + position) * 4
             blobs = [data[a:b] for a, b in zip(starts.tolist(), (starts + length * 4).tolist())]
-            step = (tier << 48) + task + window // (STEP_TOKENS // tier)
+            step = step_groups(task, tier, window, packer.tiers)
             return pa.RecordBatch.from_arrays([
                 pa.array([ids[n] for n in number.tolist()], pa.int64()), pa.array(before[number] + position), pa.array(length),
                 pa.array(totals[number]), pa.array(task + sequence), pa.array(offset), pa.array(tier, pa.int32()), pa.array(step), pa.array(blobs, pa.binary())],

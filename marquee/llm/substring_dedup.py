@@ -4,8 +4,8 @@ Every run of `size` words that also starts in a document with a smaller id is re
 wherever it lies in the text. The suffixes of all documents (one for each word) are sorted
 into subtrees that fit in memory:
 
-1. *Prefix lengths.* One pass counts suffixes by their first 1, 2 and 4 words, in tables of
-   fixed size. A suffix is routed by the shortest prefix that few enough suffixes share; a
+1. *Prefix lengths.* One pass counts suffixes by their first 1, 2 and 4 words, in hashed tables
+   that grow with the text (up to `MOST_SLOTS`, enough for some 500 GB). A suffix is routed by the shortest prefix that few enough suffixes share; a
    prefix that stays frequent, such as "of the", is extended. Suffixes with equal windows
    share each prefix, so they always meet.
 2. *Subtrees.* A task gets the suffixes of some prefixes and sorts them below the prefix.
@@ -40,6 +40,8 @@ SUFFIXES = 3_000_000
 """About how many suffixes a subtree task holds, at some 60 bytes each."""
 PREFIXES = (1, 2, 4)
 _SLOTS = 4096
+MOST_SLOTS = 1 << 20
+"""The largest table of prefix counts that a task keeps, 24 bytes a slot."""
 _BLOCK_WORDS = 2_000_000
 _NO_ID = 2**63 - 1
 _KEY = np.dtype([("id", "<i8"), ("tag", "<i4")])
@@ -68,19 +70,25 @@ def _whole_windows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(text)) + (first[:-1] - np.cumsum(counts) + counts)[text], text
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(_SLOTS)).astype(np.int64)
+def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return (hashes % np.uint64(slots)).astype(np.int64)
 
 
-def _prefix_counts(size: int) -> Callable[[Batches], Batches]:
+def _table_size(text_bytes: int, suffixes: int) -> int:
+    """Slots for prefix counts, a power of two: with words of 6 bytes, one holds a 64th of a subtree task on average."""
+    wanted = 64 * text_bytes // (6 * suffixes)
+    return min(max(_SLOTS, 1 << wanted.bit_length()), MOST_SLOTS)
+
+
+def _prefix_counts(size: int, slots: int) -> Callable[[Batches], Batches]:
     def count(batches: Batches) -> Batches:
-        totals = np.zeros((len(PREFIXES), _SLOTS), dtype=np.int64)
+        totals = np.zeros((len(PREFIXES), slots), dtype=np.int64)
         for _, data, offsets in w.slices(batches, "body"):
             found = w.cut(data, offsets)
             hashes = found.hashes()
             at, _ = _whole_windows(found.first, size)
             for level, length in enumerate(PREFIXES):
-                totals[level] += np.bincount(_slots(w.windows(hashes, length)[at]), minlength=_SLOTS)
+                totals[level] += np.bincount(_slots(w.windows(hashes, length)[at], slots), minlength=slots)
         level, slot = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(level, pa.int32()), pa.array(slot, pa.int32()), pa.array(totals[level, slot])], ["level", "slot", "n"])
 
@@ -98,7 +106,7 @@ def _send(size: int, frequent: np.ndarray, parts: int) -> Callable[[Batches], Ba
         undecided = np.ones(len(at), dtype=bool)
         for level, length in enumerate(PREFIXES):
             prefix = w.windows(hashes, length)[at]
-            take = undecided & ~frequent[level, _slots(prefix)]
+            take = undecided & ~frequent[level, _slots(prefix, frequent.shape[1])]
             route[take] = prefix[take]
             undecided &= ~take
         part = (w.mix(route ^ np.uint64(0x5DEECE66D)) % np.uint64(parts)).astype(np.int32)
@@ -252,11 +260,16 @@ def cut_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text_co
     body = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("rest"), body.alias("body"),
                        F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)).alias("id"), F.hash(body).alias("tag"))
-    counted = (rows.select("body").mapInArrow(_prefix_counts(size), "level int, slot int, n bigint")
-               .groupBy("level", "slot").agg(F.sum("n").alias("n")).collect())
-    frequent = np.zeros((len(PREFIXES), _SLOTS), dtype=bool)
-    for level, slot, n in counted:
-        frequent[level, slot] = n > suffixes // 16
+    slots = _table_size(rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0, suffixes)
+    # Of the counts, only frequent slots reach the driver, and the total of each level.
+    is_frequent = F.col("n") > suffixes // 16
+    counted = (rows.select("body").mapInArrow(_prefix_counts(size, slots), "level int, slot int, n bigint")
+               .groupBy("level", "slot").agg(F.sum("n").alias("n"))
+               .groupBy("level", F.when(is_frequent, F.col("slot")).alias("slot")).agg(F.sum("n").alias("n")).collect())
+    frequent = np.zeros((len(PREFIXES), slots), dtype=bool)
+    for level, slot, _ in counted:
+        if slot is not None:
+            frequent[level, slot] = True
     parts = 1 + sum(n for level, _, n in counted if level == 0) // suffixes
     sent = "part int, ids binary, tags binary, counts binary, steps binary, windows binary"
     found = (rows.select("id", "tag", "body").mapInArrow(_send(size, frequent, parts), sent)

@@ -64,6 +64,11 @@ def test_repeated_passages_are_cut(docs, texts, empty):
     assert substring_dedup.cut_repeats(empty).count() == 0
 
 
+def test_prefix_tables_grow_with_the_text():
+    sizes = [substring_dedup._table_size(gigabytes << 30, substring_dedup.SUFFIXES) for gigabytes in (0, 1, 30, 300, 100_000)]
+    assert sizes == [4096, 4096, 1 << 17, 1 << 20, substring_dedup.MOST_SLOTS]
+
+
 def test_substring_null_and_repeated_ids(spark):
     rows = [(None, PASSAGE, 1, "a"), (5, PASSAGE, 1, "b"), (5, PASSAGE, 1, "b"), (7, PASSAGE, 1, "c")]
     cut = substring_dedup.cut_repeats(spark.createDataFrame(rows, COLUMNS)).collect()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from marquee.llm.packing import Packer
+import numpy as np
+
+from marquee.llm.packing import _SEQUENCE_BITS, STEP_TOKENS, TIERS, Packer, step_groups
 
 
 def test_short_documents_get_short_windows():
@@ -14,3 +16,14 @@ def test_short_documents_get_short_windows():
     assert windows[1024] == 1 and windows[512] > 1 and windows[128] > 30
     assert sum(piece[2] for piece in pieces) == sum(tier * n for tier, n in windows.items())
     assert sum(piece[2] for piece in [*pieces, *rest]) == sum(lengths)
+
+
+def test_step_groups_hold_one_tier_and_equal_tokens():
+    # Task numbers of a very large input; in each task, twice as many windows of a tier as one group holds.
+    groups = Counter()
+    for task in (0, 1, 262_144, 524_288, 786_432):
+        for tier in TIERS:
+            window = np.arange(2 * STEP_TOKENS // tier)
+            for number in step_groups(task << _SEQUENCE_BITS, np.full(len(window), tier), window, TIERS).tolist():
+                groups[number] += tier
+    assert len(groups) == 5 * len(TIERS) * 2 and set(groups.values()) == {STEP_TOKENS}
