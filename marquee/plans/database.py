@@ -1,7 +1,7 @@
 """Building the whole film-market database from one delivery of all its tables.
 
 Parents are stored before what refers to them. Each table is checked under the keys it came with, where
-only keys of stored records count as known; accepted rows then take the new keys. So a row that names a
+only keys of stored records count as known; accepted rows take the new keys found by that check. So a row that names a
 rejected record is rejected with it, and the stored tables keep every declared rule.
 """
 
@@ -30,14 +30,11 @@ def _record_keys(batch: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
                       .groupBy(F.col("_came").alias(key)).agg(F.min_by(key, "source_id").alias("_stored")))
 
 
-def _rekeyed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    return rows.join(keys, key, "left").withColumn(key, F.col("_stored")).drop("_stored")
-
-
 def _links(links: DataFrame, keys: DataFrame, key: str, films: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = ingest.with_known(ingest.with_known(links, key, keys, key, "_ok"), "film_id", films, "film_id", "_film_ok")
-    accepted, rejected = ingest.split_rejected(known, ingest.first_failure([(F.col("_ok").isNull(), f"unknown:{key}"), (F.col("_film_ok").isNull(), "unknown:film_id")]))
-    return _rekeyed(_rekeyed(accepted, keys, key), films, "film_id"), rejected.drop("_ok", "_film_ok")
+    accepted, rejected = ingest.split_rejected(known, ingest.first_failure([(F.col("_ok").isNull(), f"unknown:{key}"), (F.col("_film_ok").isNull(), "unknown:film_id")]),
+                                               materialize=True)
+    return accepted.withColumns({key: F.col("_ok"), "film_id": F.col("_film_ok")}), rejected.drop("_ok", "_film_ok")
 
 
 def _outside_limits() -> list[tuple]:
@@ -64,23 +61,23 @@ def build_database(source: TableStore, target: TableStore, now: dt.datetime) ->
     store("persons", accepted, rejected)
 
     accepted, rejected = reference_loads.prepare_details(batch["details"], films)
-    store("details", _rekeyed(accepted, films, "film_id"), rejected)
+    store("details", accepted, rejected)
     for table, (key, _, link_table, link_key) in reference_loads.GROUPS.items():
         accepted, rejected = reference_loads.prepare_groups(table, batch[table], target.read_or_empty(table))
         keys = checkpoint(accepted.groupBy(F.col("_incoming").alias(link_key)).agg(F.min_by(key, "source_id").alias("_stored")))
         store(table, accepted, rejected)
         store(link_table, *_links(batch[link_table], keys, link_key, films))
     accepted, rejected = ingest.prepare_credits(batch["credits"], films, persons)
-    store("credits", _rekeyed(_rekeyed(accepted, films, "film_id"), persons, "person_id"), rejected)
+    store("credits", accepted, rejected)
 
     categories, rejected = reference_loads.prepare_categories(batch["award_categories"])
     store("award_categories", categories, rejected)
     accepted, rejected = reference_loads.prepare_nominations(batch["nominations"], reference_loads.award_keys(categories), films, persons)
-    store("nominations", _rekeyed(_rekeyed(accepted, films, "film_id"), persons, "person_id"), rejected)
+    store("nominations", accepted, rejected)
 
     within, outside = ingest.split_rejected(batch["revenue"], ingest.first_failure(_outside_limits()))
     accepted, rejected = ingest.prepare_revenue(within, films, now)
-    store("revenue", _rekeyed(accepted, films, "film_id"), outside, rejected)
+    store("revenue", accepted, outside, rejected)
 
     rows = [(table, batch[table].count(), target.read(table).count(), refused[table]) for table in TABLES]
     return source.spark.createDataFrame(rows, "table_name string, received bigint, stored bigint, rejected bigint")

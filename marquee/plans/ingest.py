@@ -19,7 +19,7 @@ from marquee import schemas
 from marquee.functions.calendar import weekday_name
 from marquee.functions.text import prefixed_key, strip
 from marquee.operators import derive
-from marquee.operators.keys import MAX_KEY_NUMBER, assign_ids, max_id
+from marquee.operators.keys import MAX_KEY_NUMBER, KeyOverflowError, assign_ids, max_id
 from marquee.operators.materialize import checkpoint
 from marquee.operators.mutate import delete_where
 from marquee.plans.quality import row_key_column
@@ -42,16 +42,18 @@ def too_long(limits: dict[str, int]) -> list[tuple[Column, str]]:
     return [(F.length(c) > n, f"too_long:{c}") for c, n in limits.items()]
 
 
-def later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: DataFrame | None = None) -> DataFrame:
+def later_repeats(df: DataFrame, key: list[Column], order_col: str, stored: DataFrame | None = None,
+                  among: Column | None = None) -> DataFrame:
     """Flag ``_repeat`` on rows whose key is held by a row with a smaller ``order_col`` or by a ``stored`` row.
 
+    With ``among``, only rows where it is true can hold a key; the flags of the others mean nothing.
     The smallest value per key is a partial/final aggregate joined back on the
     key, so a key held by many rows is combined map-side, never buffered in one task.
     Stored rows are cut to the batch's keys first; only those are shuffled.
     """
     keyed = df.select("*", *[k.alias(f"_nk{i}") for i, k in enumerate(key)])
     names = [f"_nk{i}" for i in range(len(key))]
-    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names] + ([] if among is None else [among]))
     firsts = keyed.where(complete).groupBy(*names).agg(F.min(order_col).alias("_first"))
     if stored is None:
         firsts = firsts.withColumn("_stored", F.lit(False))
@@ -68,11 +70,10 @@ def split_rejected(df: DataFrame, reason: Column, materialize: bool = False) ->
     """(rows without a failure, rows with their failure ``reason``).
 
     With ``materialize`` the checked rows are written once to a reliable
-    checkpoint in the shared working folder, so that the accepted half (read several times by
-    numbering) and the rejected half do not each recompute the shuffles behind
-    ``df``. Used after the natural-key check, which shuffles the batch; checks
-    against parent keys only join to distinct keys that adaptive execution
-    broadcasts, and recomputing them measured faster than writing the batch.
+    checkpoint in the shared working folder, so that the accepted and the rejected half
+    do not each recompute the shuffles behind ``df``: natural-key checks, and joins to
+    parents that are too large to broadcast. Rows that get new ids go through
+    :func:`number_accepted` instead.
     """
     checked = df.withColumn("_reason", reason)
     if materialize:
@@ -82,14 +83,25 @@ def split_rejected(df: DataFrame, reason: Column, materialize: bool = False) ->
     return accepted, rejected
 
 
-def number_records(accepted: DataFrame, stored: DataFrame | None, prefix: str | None = None,
-                   key_col: str | None = None) -> DataFrame:
-    """Ids that continue from the largest stored one, and string keys where the table has them."""
-    # Only string keys have a fixed number of digits; plain ids go on.
-    numbered = assign_ids(accepted, ["source_id"], start=max_id(stored), limit=MAX_KEY_NUMBER if prefix else None)
+def number_accepted(df: DataFrame, reason: Column, stored: DataFrame | None, prefix: str | None = None,
+                    key_col: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows without a failure under new ids, rows with their failure ``reason``).
+
+    Ids continue from the largest stored one; tables with string keys get these too. Rejected rows are
+    sorted behind the accepted ones, which leaves no gap and lets one checkpoint hold both halves: the
+    checks behind ``df`` run once, however large the joined parents are.
+    """
+    numbered = assign_ids(df.withColumn("_reason", reason), [F.col("_reason").isNotNull(), F.col("source_id").asc_nulls_first()],
+                          start=max_id(stored), limit=None)
+    accepted = numbered.where(F.col("_reason").isNull()).drop("_reason")
+    rejected = numbered.where(F.col("_reason").isNotNull()).drop("id").withColumnRenamed("_reason", "reason")
     if prefix:
-        numbered = numbered.withColumn(key_col, prefixed_key(prefix, "id"))
-    return numbered
+        # Only string keys have a fixed number of digits; plain ids go on.
+        last = max_id(accepted)
+        if last > MAX_KEY_NUMBER:
+            raise KeyOverflowError(f"id {last} would exceed {MAX_KEY_NUMBER}")
+        accepted = accepted.withColumn(key_col, prefixed_key(prefix, "id"))
+    return accepted, rejected
 
 
 def film_natural_key() -> list[Column]:
@@ -112,9 +124,8 @@ def prepare_films(batch: DataFrame, stored: DataFrame | None = None) -> tuple[Da
     films = derive.fill_film_name(batch).withColumnRenamed("id", "source_id")
     valid, rejected = split_rejected(films, film_failure())
     flagged = later_repeats(valid, film_natural_key(), "source_id", stored)
-    unique, repeats = split_rejected(flagged.drop("film_id"),
-                                     F.when(F.col("_repeat"), F.lit("duplicate_natural_key")), materialize=True)
-    accepted = number_records(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["films"], "film_id")
+    accepted, repeats = number_accepted(flagged.drop("film_id"), F.when(F.col("_repeat"), F.lit("duplicate_natural_key")),
+                                        stored, schemas.KEY_PREFIX["films"], "film_id")
     cols = ["source_id", "id", "film_id", "name", "original_name", "year", "country", "runtime_min"]
     rejected = rejected.drop("film_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
@@ -135,34 +146,51 @@ def prepare_persons(batch: DataFrame, stored: DataFrame | None = None) -> tuple[
     persons = batch.withColumnRenamed("id", "source_id")
     valid, rejected = split_rejected(persons, person_failure())
     flagged = later_repeats(valid, person_natural_key(), "source_id", stored)
-    unique, repeats = split_rejected(flagged.drop("person_id"),
-                                     F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")), materialize=True)
-    accepted = number_records(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["persons"], "person_id")
+    accepted, repeats = number_accepted(flagged.drop("person_id"), F.when(F.col("_repeat"), F.lit("duplicate_name_and_birthday")),
+                                        stored, schemas.KEY_PREFIX["persons"], "person_id")
     cols = ["source_id", "id", "person_id", "name_local", "name_eng", "birthday", "birth_place", "imdb_reference"]
     rejected = rejected.drop("person_id").unionByName(repeats.drop("_repeat"))
     return accepted.select(*cols), rejected
 
 
 def with_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
-    """``flag`` is true where ``col`` names a key of ``parent``, else NULL."""
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct() \
-        .withColumn(flag, F.lit(True))
+    """``flag`` is the stored key of the ``parent`` that ``col`` names, NULL where it names none.
+
+    A ``parent`` with a column ``_stored`` has one row per incoming key and there its new one;
+    otherwise parents are stored under the keys that they have.
+    """
+    keys = parent.where(F.col(parent_col).isNotNull())
+    if "_stored" in parent.columns:
+        keys = keys.select(F.col(parent_col).alias(col), F.col("_stored").alias(flag))
+    else:
+        keys = keys.select(F.col(parent_col).alias(col)).distinct().withColumn(flag, F.col(col))
     return df.join(keys, col, "left")
 
 
+def under_stored_keys(df: DataFrame, reason: Column, keys: dict[str, str]) -> DataFrame:
+    """Rows with their failure in ``_reason``; those without one take the stored keys.
+
+    ``keys`` maps a column to the flag that :func:`with_known` gave it; the flags are dropped, so
+    that each reference is moved once by later shuffles.
+    """
+    return (df.withColumn("_reason", reason)
+            .withColumns({c: F.when(F.col("_reason").isNull(), F.col(flag)).otherwise(F.col(c)) for c, flag in keys.items()})
+            .drop(*keys.values()))
+
+
 def prepare_credits(batch: DataFrame, films: DataFrame, persons: DataFrame,
                     stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validate credits: both references must name stored films and people; repeats are legal."""
+    """Validate credits: both references must name stored films and people, whose stored keys they take; repeats are legal."""
     credits = batch.withColumnRenamed("id", "source_id")
     credits = with_known(credits, "film_id", films, "film_id", "_film_ok")
     credits = with_known(credits, "person_id", persons, "person_id", "_person_ok")
     checks = (missing(["film_id", "person_id"])
               + [(F.col("_film_ok").isNull(), "unknown_film"), (F.col("_person_ok").isNull(), "unknown_person")]
               + too_long({"role_in_team": 120, "role_in_film": 150}))
-    accepted, rejected = split_rejected(credits, first_failure(checks))
-    accepted = number_records(accepted.drop("_film_ok", "_person_ok"), stored)
+    credits = under_stored_keys(credits, first_failure(checks), {"film_id": "_film_ok", "person_id": "_person_ok"})
+    accepted, rejected = number_accepted(credits, F.col("_reason"), stored)
     cols = ["source_id", "id", "film_id", "person_id", "role_in_team", "role_in_film"]
-    return accepted.select(*cols), rejected.drop("_film_ok", "_person_ok")
+    return accepted.select(*cols), rejected
 
 
 REVENUE_OUTPUT = ["source_id", "id"] + [f.name for f in schemas.REVENUE.fields if f.name != "id"]
@@ -174,22 +202,27 @@ def prepare_revenue(batch: DataFrame, films: DataFrame, now: dt.datetime,
                     stored: DataFrame | None = None, keep_times: bool = False) -> tuple[DataFrame, DataFrame]:
     """Derive weekday, missing year and week and audit times; validate; number in incoming order.
 
-    With ``keep_times`` the reports keep the audit times they come with.
+    Accepted reports take their film's stored key. With ``keep_times`` the reports keep the audit
+    times they come with. No check needs weekday and new audit times, so these are added last and
+    never shuffled.
     """
     reports = derive.apply_defaults(batch, "revenue").withColumnRenamed("id", "source_id")
-    reports = derive.with_day_of_week(reports)
-    reports = derive.fill_week(derive.fill_year(reports, now), now)
-    if not keep_times:
-        reports = derive.stamp_insert(reports, now)
+    reports = reports.drop("day_of_week", *([] if keep_times else ["created_at", "updated_at"]))
     reports = with_known(reports, "film_id", films, "film_id", "_film_ok")
+    reports = derive.fill_week(derive.fill_year(reports, now), now)
     checks = (missing(["film_id", "country", "gross_profit", "gross_up_to_date"])
               + [(F.col("_film_ok").isNull(), "unknown_film"),
                  (~F.col("year").between(_YEAR_LO, _YEAR_HI), "year_out_of_range")]
               + [(F.col(c) < 0, f"negative:{c}") for c in _NON_NEGATIVE]
               + too_long({"currency": 3}))
-    accepted, rejected = split_rejected(reports, first_failure(checks))
-    accepted = number_records(accepted.drop("_film_ok"), stored)
-    return accepted.select(*REVENUE_OUTPUT), rejected.drop("_film_ok")
+    reports = under_stored_keys(reports, first_failure(checks), {"film_id": "_film_ok"})
+    accepted, rejected = number_accepted(reports, F.col("_reason"), stored)
+
+    def completed(rows: DataFrame) -> DataFrame:
+        rows = derive.with_day_of_week(rows)
+        return rows if keep_times else derive.stamp_insert(rows, now)
+
+    return completed(accepted).select(*REVENUE_OUTPUT), completed(rejected)
 
 
 class RejectedRecordsError(ValueError):

@@ -25,7 +25,7 @@ RATINGS = {"age_rating": schemas.AGE_RATINGS, "mpaa_rating": schemas.MPAA_RATING
 
 
 def prepare_details(batch: DataFrame, films: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validate film details: (accepted with ratings in their declared spelling, rejected with reason).
+    """Validate film details: (accepted under their film's stored key with ratings in their declared spelling, rejected with reason).
 
     Of records with the same title reference, ignoring case, the one with the smallest film_id stays.
     A film or a reference that ``stored`` details have is a repeat.
@@ -38,14 +38,19 @@ def prepare_details(batch: DataFrame, films: DataFrame, stored: DataFrame | None
               + ingest.too_long({"studio": 150, "budget_currency": 3, "imdb_reference": 10}))
     if stored is not None:
         details = ingest.with_known(details, "film_id", stored, "film_id", "_held")
-        checks.append((F.col("_held"), "stored_film"))
-    valid, rejected = ingest.split_rejected(details, ingest.first_failure(checks))
-    flagged = ingest.later_repeats(valid, [F.lower("imdb_reference")], "film_id", stored)
-    accepted, repeats = ingest.split_rejected(flagged, F.when(F.col("_repeat"), F.lit("duplicate_title_reference")),
-                                              materialize=True)
-    accepted = accepted.withColumns({c: F.col(f"_{c}") for c in RATINGS})
+        checks.append((F.col("_held").isNotNull(), "stored_film"))
+    details = details.withColumn("_failure", ingest.first_failure(checks))
+    # Repeats are found without the long texts, then looked up by film: the texts are shuffled once, for all lookups by film.
+    reference = F.lower("imdb_reference")
+    valid = details.where(F.col("_failure").isNull()).select("film_id", "imdb_reference")
+    repeats = (ingest.later_repeats(valid, [reference], "film_id", stored).where("_repeat")
+               .groupBy("film_id").agg(F.collect_set(reference).alias("_repeats")))
+    accepted, rejected = ingest.split_rejected(
+        details.join(repeats, "film_id", "left"),
+        F.coalesce("_failure", F.when(F.array_contains("_repeats", reference), F.lit("duplicate_title_reference"))), materialize=True)
+    accepted = accepted.withColumns({"film_id": F.col("_film_ok")} | {c: F.col(f"_{c}") for c in RATINGS})
     columns = [f.name for f in schemas.DETAILS.fields]
-    return accepted.select(*columns), rejected.unionByName(repeats.drop("_repeat")).select(*columns, "reason")
+    return accepted.select(*columns), rejected.select(*columns, "reason")
 
 
 def load_details(store: TableStore, batch: DataFrame, films: DataFrame) -> DataFrame:
@@ -75,8 +80,9 @@ def prepare_groups(table: str, batch: DataFrame, stored: DataFrame) -> tuple[Dat
     held = stored.select(null_safe("name").alias("_name")).distinct().withColumn("_held", F.lit(True))
     groups = (batch.select("*", F.col(key).alias("_incoming"), null_safe("name").alias("_name")).drop(*({key} - {"id"}))
               .withColumnRenamed("id", "source_id").join(held, "_name", "left").drop("_name"))
-    accepted, rejected = ingest.split_rejected(groups, ingest.first_failure([*_group_checks(table), (F.col("_held"), "stored_name")]))
-    return ingest.number_records(accepted.drop("_held"), stored, prefix, key), rejected.drop("_held")
+    accepted, rejected = ingest.number_accepted(groups, ingest.first_failure([*_group_checks(table), (F.col("_held"), "stored_name")]),
+                                                stored, prefix, key)
+    return accepted.drop("_held"), rejected.drop("_held")
 
 
 def _group_keys(table: str, loaded: DataFrame, batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -127,8 +133,8 @@ def prepare_categories(batch: DataFrame, stored: DataFrame | None = None) -> tup
     categories = derive.fill_category(batch).withColumnsRenamed({"id": "source_id", "event_id": "_incoming"})
     valid, rejected = ingest.split_rejected(categories, category_failure())
     flagged = ingest.later_repeats(valid, _category_texts(stored is not None), "source_id", stored)
-    unique, repeats = ingest.split_rejected(flagged, F.when(F.col("_repeat"), F.lit("duplicate_category")), materialize=True)
-    accepted = ingest.number_records(unique.drop("_repeat"), stored, schemas.KEY_PREFIX["award_categories"], "event_id")
+    accepted, repeats = ingest.number_accepted(flagged, F.when(F.col("_repeat"), F.lit("duplicate_category")),
+                                               stored, schemas.KEY_PREFIX["award_categories"], "event_id")
     return accepted.select("source_id", "_incoming", "id", "event_id", *texts), rejected.unionByName(repeats.drop("_repeat"))
 
 
@@ -155,7 +161,7 @@ def stored_award_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def prepare_nominations(batch: DataFrame, awards: DataFrame, films: DataFrame, persons: DataFrame,
                         stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validate nominations and point them to stored categories.
+    """Validate nominations and point them to stored categories, films and people.
 
     ``awards`` gives the ``_award`` of each incoming award_id. Nominations repeat each other by film, year, award and
     person; a film's own nominations (no person) repeat only ``stored`` ones.
@@ -169,7 +175,7 @@ def prepare_nominations(batch: DataFrame, awards: DataFrame, films: DataFrame, p
               (F.col("_award").isNull(), "unknown_category"),
               (~F.col("year").between(*schemas.YEAR_RANGE), "year_out_of_range"),
               (F.col("award_result").isNotNull() & F.col("_result").isNull(), "not_in_domain:award_result")]
-    helpers = ["_award", "_film_ok", "_person_ok", "_result"]
+    helpers = ["_award", "_film_ok", "_person_ok", "_result", "_failure", "_repeat"]
     same_award = "award_id"
     if stored is not None:
         same_award = "_award"
@@ -179,14 +185,15 @@ def prepare_nominations(batch: DataFrame, awards: DataFrame, films: DataFrame, p
         nominations = nominations.withColumns(keys).join(held.withColumn("_held", F.lit(True)), names, "left").drop(*names)
         checks.append((F.col("_held"), "stored_nomination"))
         helpers.append("_held")
-    valid, rejected = ingest.split_rejected(nominations, ingest.first_failure(checks))
-    flagged = ingest.later_repeats(valid, [F.col(c) for c in ("film_id", "year", same_award, "person_id")], "source_id")
-    unique, repeats = ingest.split_rejected(flagged, F.when(F.col("_repeat"), F.lit("duplicate_nomination")),
-                                            materialize=True)
-    accepted = ingest.number_records(unique, stored, schemas.KEY_PREFIX["nominations"], "nomination_id")
-    accepted = accepted.withColumns({"award_id": F.col("_award"), "award_result": F.col("_result")})
-    return (accepted.select("source_id", *[f.name for f in schemas.NOMINATIONS.fields]),
-            rejected.drop(*helpers).unionByName(repeats.drop("_repeat", *helpers)))
+    nominations = nominations.withColumn("_failure", ingest.first_failure(checks))
+    flagged = ingest.later_repeats(nominations, [F.col(c) for c in ("film_id", "year", same_award, "person_id")], "source_id",
+                                   among=F.col("_failure").isNull())
+    accepted, rejected = ingest.number_accepted(
+        flagged, F.coalesce("_failure", F.when(F.col("_repeat"), F.lit("duplicate_nomination"))), stored,
+        schemas.KEY_PREFIX["nominations"], "nomination_id")
+    accepted = accepted.withColumns({"film_id": F.col("_film_ok"), "person_id": F.col("_person_ok"), "award_id": F.col("_award"),
+                                     "award_result": F.col("_result")})
+    return accepted.select("source_id", *[f.name for f in schemas.NOMINATIONS.fields]), rejected.drop(*helpers)
 
 
 def load_archive(store: TableStore, categories: DataFrame, nominations: DataFrame, films: DataFrame, persons: DataFrame) -> DataFrame:

@@ -140,6 +140,28 @@ def test_revenue_ingest_stamps_and_rejects(spark):
     assert sorted(r["reason"] for r in rejected.collect()) == ["negative:gross_profit", "unknown_film"]
 
 
+def test_large_parents_are_joined_once_and_give_the_new_keys(spark):
+    # Invented keys: ff1 and pp1 are stored under new ones, ff9 is unknown.
+    films = spark.createDataFrame([("ff1", "ff00000007")], "film_id string, _stored string")
+    persons = spark.createDataFrame([("pp1", "pp00000008")], "person_id string, _stored string")
+    credits = conform_to_schema(spark.createDataFrame([(1, "ff9", "pp1"), (2, "ff1", "pp1")],
+                                                      "id long, film_id string, person_id string"), schemas.CREDITS)
+    reports = conform_to_schema(spark.createDataFrame([(1, "ff9", "UK", 5, 5), (2, "ff1", "UK", 5, 5)],
+                                "id long, film_id string, country string, gross_profit long, gross_up_to_date long"),
+                                schemas.REVENUE)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for accepted, rejected in [ing.prepare_credits(credits, films, persons),
+                                   ing.prepare_revenue(reports, films, dt.datetime(2024, 1, 1))]:
+            for half in (accepted, rejected):
+                assert "hashpartitioning" not in half._jdf.queryExecution().executedPlan().toString()
+            assert [(r["source_id"], r["id"], r["film_id"]) for r in accepted.collect()] == [(2, 1, "ff00000007")]
+            assert [(r["source_id"], r["film_id"], r["reason"]) for r in rejected.collect()] == [(1, "ff9", "unknown_film")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_corrections_move_updated_at_only_on_change(spark):
     stamp = dt.datetime(2020, 1, 1)
     stored = conform_to_schema(spark.createDataFrame(
