@@ -41,7 +41,7 @@ def test_search_title_subset_of_all_fields(spark, data_root):
     from marquee.plans import catalog as cat
     from marquee.sources.tables import TableStore
 
-    cards = cat._cards_from(TableStore(spark, f"{data_root}/sf0.01"))
+    cards = cat.film_cards_from(TableStore(spark, f"{data_root}/sf0.01"))
     for text in ["a", "о", "19", "%", "_", ", ", " мин", ""]:
         title = {r[0] for r in cat.search_by_title(cards, text).select("film_id").collect()}
         every = {r[0] for r in cat.search_all_fields(cards, text).select("film_id").collect()}
